@@ -31,6 +31,7 @@ from palaestra.functions import (
     month_of,
     ts_literal,
 )
+from palaestra.functions.intervals import merge_intervals
 from palaestra.plans.keys import assign_keys_above, global_rank
 from palaestra.sources.tables import club_tables
 
@@ -410,22 +411,9 @@ def member_presence(intervals: DataFrame) -> DataFrame:
     smaller set of day-level spans is merged per member, so no single task
     holds all visits of a busy member.
     """
-
-    def merge(df: DataFrame, keys: list[str]) -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy("start", "end")
-        prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        flagged = df.withColumn(
-            "_new", F.when(prev_end.isNull() | (F.col("start") > prev_end), 1).otherwise(0)
-        )
-        grouped = flagged.withColumn(
-            "_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        return grouped.groupBy(*keys, "_grp").agg(
-            F.min("start").alias("start"), F.max("end").alias("end")
-        ).drop("_grp")
-
-    daily = merge(intervals.withColumn("_day", F.to_date("start")), ["member_id", "_day"])
-    return merge(daily.drop("_day"), ["member_id"])
+    return merge_intervals(
+        intervals.select("member_id", "start", "end"), "member_id", F.to_date("start")
+    )
 
 
 def _hour_index(ts) -> "F.Column":
@@ -527,7 +515,7 @@ def peak_occupancy_by_day(
     )
     within = Window.partitionBy("_h").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
     counts = (
-        deltas.join(F.broadcast(before), "_h")
+        deltas.join(before, "_h")
         .withColumn("open", F.col("_base") + F.sum("d").over(within))
         .where(F.col("cand") == 1)
         .withColumn("day", F.to_date("t"))

@@ -187,7 +187,7 @@ def plan_mix(
     )
     return (
         subscription_types.select("subscription_type_id", "title")
-        .join(F.broadcast(running), "subscription_type_id", "left")
+        .join(running, "subscription_type_id", "left")
         .select(
             "subscription_type_id",
             "title",
@@ -478,7 +478,7 @@ def revenue_by_day_and_type(payments: DataFrame) -> DataFrame:
 def login_requests(service_requests: DataFrame) -> DataFrame:
     """Login calls with an object payload, one row per distinct seq."""
     return (
-        service_requests.where(F.col("method") == "login")
+        service_requests.where(F.lower(F.trim("method")) == "login")
         .dropDuplicates(["seq"])
         .where(F.json_object_keys("payload").isNotNull())
         .select(
