@@ -31,7 +31,7 @@ class ChangeResult:
     audit: DataFrame | None = None
 
 
-def _target_calls(service_requests: DataFrame, method: str, key: str) -> DataFrame:
+def target_calls(service_requests: DataFrame, method: str, key: str) -> DataFrame:
     req = requests_of(service_requests, method)
     raw = parse("payload", [key]).getField(key)
     value, _ = as_integer(raw)
@@ -63,7 +63,7 @@ def _soft_delete(table: DataFrame, calls: DataFrame, key: str) -> tuple[DataFram
 def soft_delete_employees(
     service_requests: DataFrame, employees: DataFrame, system_employee_id: int = 1
 ) -> ChangeResult:
-    calls = _target_calls(service_requests, "delete_employee", "employee_id")
+    calls = target_calls(service_requests, "delete_employee", "employee_id")
     updated, matched = _soft_delete(employees, calls, "employee_id")
     names = employees.select(
         "employee_id", name2("last_name", "first_name").alias("_name")
@@ -81,7 +81,7 @@ def soft_delete_employees(
 
 
 def soft_delete_members(service_requests: DataFrame, members: DataFrame) -> ChangeResult:
-    calls = _target_calls(service_requests, "delete_member", "member_id")
+    calls = target_calls(service_requests, "delete_member", "member_id")
     updated, _ = _soft_delete(members, calls, "member_id")
     return ChangeResult(updated)
 
