@@ -9,8 +9,6 @@ A table that does not exist yet reads as empty with its declared schema.
 from __future__ import annotations
 
 import os
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from palaestra.schemas import SCHEMAS
@@ -43,61 +41,70 @@ class ClubTables:
     """Lazily scanned club tables under one folder.
 
     Each attribute is a DataFrame over the table of that name; scans are only
-    planned, never run, until an action on a derived DataFrame.
+    planned, never run, until an action on a derived DataFrame. A table can
+    be replaced by another DataFrame (for example one updated by an earlier
+    job) with :meth:`replace`.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return typed_scan(self.spark, self.base, name)
+        if name not in self._frames:
+            self._frames[name] = typed_scan(self.spark, self.base, name)
+        return self._frames[name]
+
+    def replace(self, name: str, df: DataFrame) -> "ClubTables":
+        self._frames[name] = df
+        return self
 
-    @cached_property
+    @property
     def positions(self) -> DataFrame:
         return self.table("positions")
 
-    @cached_property
+    @property
     def subscription_types(self) -> DataFrame:
         return self.table("subscription_types")
 
-    @cached_property
+    @property
     def halls(self) -> DataFrame:
         return self.table("halls")
 
-    @cached_property
+    @property
     def employees(self) -> DataFrame:
         return self.table("employees")
 
-    @cached_property
+    @property
     def members(self) -> DataFrame:
         return self.table("members")
 
-    @cached_property
+    @property
     def payments(self) -> DataFrame:
         return self.table("payments")
 
-    @cached_property
+    @property
     def contracts(self) -> DataFrame:
         return self.table("contracts")
 
-    @cached_property
+    @property
     def training_schedule(self) -> DataFrame:
         return self.table("training_schedule")
 
-    @cached_property
+    @property
     def equipment(self) -> DataFrame:
         return self.table("equipment")
 
-    @cached_property
+    @property
     def visits(self) -> DataFrame:
         return self.table("visits")
 
-    @cached_property
+    @property
     def gate_events(self) -> DataFrame:
         return self.table("gate_events")
 
-    @cached_property
+    @property
     def service_requests(self) -> DataFrame:
         return self.table("service_requests")
 
