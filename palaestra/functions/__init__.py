@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 # The data set's report time: the default for every as_of parameter.
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -75,8 +74,20 @@ def name3(a: str | Column, b: str | Column, c: str | Column) -> Column:
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, zone-independent."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), col(ts))
+    """Microseconds since 1970-01-01 of a zone-less timestamp.
+
+    Built from the calendar fields of the wall-clock value, so no session
+    time zone takes part and daylight-saving changes cannot shift it.
+    """
+    c = col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast(T.DateType())).cast(T.LongType())
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(c).cast(T.LongType()) * F.lit(3_600_000_000)
+        + F.minute(c).cast(T.LongType()) * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast(T.LongType())
+    )
 
 
 def minute_boundaries(start: str | Column, end: str | Column) -> Column:
