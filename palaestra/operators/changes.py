@@ -11,6 +11,7 @@ members. That is decided in rounds, described at :func:`apply_member_updates`.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from palaestra.schemas import CONTRACT_STATUSES, LENGTH_LIMITS
 from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import club_tables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class ChangeResult:
@@ -238,7 +241,8 @@ def decide_member_updates(calls: DataFrame, members: DataFrame, max_rounds: int
     Calls that assign neither phone nor passport need no other call and are
     accepted when their own checks pass. The others are decided in rounds.
     Each undecided call occupies slots: its new key, the key its member holds
-    now (which it would release), and its member. A call is decided in a
+    now (which it would release), and its member (one member slot for phone
+    changes and one for passport changes, which never affect each other). A call is decided in a
     round when it is the earliest undecided call on every slot; such calls
     touch disjoint keys, and every earlier call that could change the holders
     of their keys is already decided, so the current holders are exactly the
@@ -275,12 +279,14 @@ def decide_member_updates(calls: DataFrame, members: DataFrame, max_rounds: int
     )
     state = involved.checkpoint(eager=True)
     accepted = [plain]
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         if pending.isEmpty():
+            log.info("member updates decided in %d rounds", round_no)
             break
         with_state = pending.join(state, "member_id", "left")
         slots = (
-            with_state.select("seq", F.concat(F.lit("m:"), F.col("member_id").cast("string")).alias("_slot"))
+            with_state.where(F.col("_new_phone").isNotNull()).select("seq", F.concat(F.lit("mp:"), F.col("member_id").cast("string")).alias("_slot"))
+            .unionByName(with_state.where(F.col("_new_passport").isNotNull()).select("seq", F.concat(F.lit("mq:"), F.col("member_id").cast("string")).alias("_slot")))
             .unionByName(with_state.where(F.col("_new_phone").isNotNull()).select("seq", F.concat(F.lit("p:"), "_new_phone").alias("_slot")))
             .unionByName(with_state.where(F.col("_new_phone").isNotNull() & F.col("_phone").isNotNull()).select("seq", F.concat(F.lit("p:"), "_phone").alias("_slot")))
             .unionByName(with_state.where(F.col("_new_passport").isNotNull()).select("seq", F.concat(F.lit("q:"), "_new_passport").alias("_slot")))
@@ -289,24 +295,59 @@ def decide_member_updates(calls: DataFrame, members: DataFrame, max_rounds: int
         first_on_slot = slots.groupBy("_slot").agg(F.min("seq").alias("_first"))
         blocked = slots.join(first_on_slot, "_slot").where(F.col("seq") != F.col("_first")).select("seq")
         ready = with_state.join(blocked, "seq", "left_anti")
-        phone_holders = state.where(F.col("_phone").isNotNull()).groupBy(
-            F.col("_phone").alias("_new_phone")
-        ).agg(F.count(F.lit(1)).alias("_ph"))
-        passport_holders = state.where(F.col("_passport").isNotNull()).groupBy(
-            F.col("_passport").alias("_new_passport")
-        ).agg(F.count(F.lit(1)).alias("_qh"))
+        never = F.lit(2**62).cast("bigint")
+        phone_release = pending.where(F.col("_new_phone").isNotNull()).groupBy("member_id").agg(
+            F.min("seq").alias("_rel")
+        )
+        passport_release = pending.where(F.col("_new_passport").isNotNull()).groupBy(
+            "member_id"
+        ).agg(F.min("seq").alias("_rel"))
+        phone_holders = (
+            state.where(F.col("_phone").isNotNull())
+            .join(phone_release, "member_id", "left")
+            .groupBy(F.col("_phone").alias("_new_phone"))
+            .agg(F.count(F.lit(1)).alias("_ph"), F.max(F.coalesce("_rel", never)).alias("_ph_until"))
+        )
+        passport_holders = (
+            state.where(F.col("_passport").isNotNull())
+            .join(passport_release, "member_id", "left")
+            .groupBy(F.col("_passport").alias("_new_passport"))
+            .agg(F.count(F.lit(1)).alias("_qh"), F.max(F.coalesce("_rel", never)).alias("_qh_until"))
+        )
         own_phone = F.when(F.col("_phone").eqNullSafe(F.col("_new_phone")), 1).otherwise(0)
         own_passport = F.when(F.col("_passport").eqNullSafe(F.col("_new_passport")), 1).otherwise(0)
-        judged = (
-            ready.join(phone_holders, "_new_phone", "left")
+        decided = ready.join(phone_holders, "_new_phone", "left").join(
+            passport_holders, "_new_passport", "left"
+        ).withColumn(
+            "_ok",
+            ((F.coalesce("_ph", F.lit(0)) - own_phone) <= 0)
+            & ((F.coalesce("_qh", F.lit(0)) - own_passport) <= 0),
+        )
+        # A waiting call whose new key another member holds, and will still
+        # hold at the call's time (that member has no earlier pending change),
+        # is refused now; this settles many calls competing for one key in
+        # one round instead of one round each.
+        doomed = (
+            with_state.join(ready.select("seq"), "seq", "left_anti")
+            .join(phone_holders, "_new_phone", "left")
             .join(passport_holders, "_new_passport", "left")
-            .withColumn(
-                "_ok",
-                ((F.coalesce("_ph", F.lit(0)) - own_phone) <= 0)
-                & ((F.coalesce("_qh", F.lit(0)) - own_passport) <= 0),
+            .where(
+                (
+                    (own_phone == 0)
+                    & (F.coalesce("_ph", F.lit(0)) > 0)
+                    & (F.col("_ph_until") > F.col("seq"))
+                )
+                | (
+                    (own_passport == 0)
+                    & (F.coalesce("_qh", F.lit(0)) > 0)
+                    & (F.col("_qh_until") > F.col("seq"))
+                )
             )
-            .select("seq", "member_id", "_new_phone", "_new_passport", "_ok")
-            .checkpoint(eager=True)
+            .withColumn("_ok", F.lit(False))
+        )
+        columns = ["seq", "member_id", "_new_phone", "_new_passport", "_ok"]
+        judged = (
+            decided.select(*columns).unionByName(doomed.select(*columns)).checkpoint(eager=True)
         )
         winners = judged.where("_ok")
         accepted.append(winners.select("seq"))

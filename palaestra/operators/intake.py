@@ -15,6 +15,7 @@ window.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ from palaestra.schemas import EQUIPMENT_STATUSES, PAYMENT_TYPES
 from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import club_tables
 
+log = logging.getLogger(__name__)
+
 AUDIT_COLUMNS = (
     "seq",
     "ordinal",
@@ -145,8 +148,9 @@ def claim_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         .checkpoint(eager=True)
     )
     accepted = [free]
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         if pending.isEmpty():
+            log.info("key claims decided in %d rounds", round_no)
             break
         m1 = pending.groupBy("k1").agg(F.min("seq").alias("_m1"))
         m2 = pending.groupBy("k2").agg(F.min("seq").alias("_m2"))
