@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,7 @@ from palaestra.functions import (
 )
 from palaestra.functions.intervals import merge_intervals
 from palaestra.plans.keys import assign_keys_above, global_rank
+from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import club_tables
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -42,16 +43,47 @@ _MICROS_PER_HOUR = 3_600_000_000
 # The turnstile feed
 
 
-def valid_gate_events(gate_events: DataFrame) -> DataFrame:
-    """Usable events once each: member and time present, kind ``in`` or ``out``."""
+HOUR = "_hour"
+
+
+def hour_index(ts) -> Column:
+    """Number of whole hours since 1970-01-01 of a zone-less timestamp."""
+    return F.floor(epoch_micros(ts) / F.lit(_MICROS_PER_HOUR)).cast("bigint")
+
+
+def feed_by_member_hour(gate_events: DataFrame) -> DataFrame:
+    """Usable events once each, hash-partitioned by (member, hour of ``ts``).
+
+    Usable: member and time present, kind ``in`` or ``out`` (trimmed, any
+    case). Resent copies are identical rows, so they share member and hour
+    and are removed inside that partitioning; the windows and joins of the
+    turnstile jobs then reuse it, and the feed is shuffled once.
+    """
     kind = F.lower(F.trim(F.col("kind")))
-    return (
+    ev = (
         gate_events.where(
             F.col("member_id").isNotNull() & F.col("ts").isNotNull() & kind.isin("in", "out")
         )
-        .dropDuplicates(["seq"])
-        .select("seq", "member_id", kind.alias("kind"), "ts", "gate", "received_at")
+        .select(
+            "seq",
+            "member_id",
+            kind.alias("kind"),
+            "ts",
+            "gate",
+            "received_at",
+            hour_index("ts").alias(HOUR),
+        )
+        .repartition("member_id", HOUR)
+    )
+    copy = F.row_number().over(
+        Window.partitionBy("member_id", HOUR, "seq").orderBy("received_at")
     )
+    return ev.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
+def valid_gate_events(gate_events: DataFrame) -> DataFrame:
+    """Usable events once each: member and time present, kind ``in`` or ``out``."""
+    return feed_by_member_hour(gate_events).drop(HOUR)
 
 
 def entry_decisions(entries: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -59,6 +91,8 @@ def entry_decisions(entries: DataFrame, contracts: DataFrame) -> DataFrame:
 
     Adds ``ok``, ``contract_id`` and ``reason``. Work is done per distinct
     (member, day); the per-day decisions are then joined back to the entries.
+    Entries that carry the hour bucket of :func:`feed_by_member_hour` are
+    joined back on (member, hour), which keeps their partitioning.
     """
     keyed = entries.withColumn("_day", F.to_date("ts"))
     days = keyed.select("member_id", "_day").distinct()
@@ -71,19 +105,39 @@ def entry_decisions(entries: DataFrame, contracts: DataFrame) -> DataFrame:
         .groupBy("member_id", "_day")
         .agg(F.min("contract_id").alias("contract_id"))
     )
+    if HOUR in entries.columns:
+        per_hour = (
+            keyed.select("member_id", HOUR, "_day")
+            .distinct()
+            .join(decided, ["member_id", "_day"], "left")
+            .select("member_id", HOUR, "contract_id")
+        )
+        joined = keyed.join(per_hour, ["member_id", HOUR], "left")
+    else:
+        joined = keyed.join(decided, ["member_id", "_day"], "left")
     ok = F.col("contract_id").isNotNull()
     return (
-        keyed.join(decided, ["member_id", "_day"], "left")
-        .withColumn("ok", ok)
+        joined.withColumn("ok", ok)
         .withColumn("reason", F.when(~ok, F.lit("no_eligible_contract")))
         .drop("_day")
     )
 
 
 def check_in(gate_events: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One decision per valid entry event."""
-    entries = valid_gate_events(gate_events).where(F.col("kind") == "in")
-    return entry_decisions(entries.select("seq", "member_id", "ts"), contracts).select(
+    """One decision per valid entry event.
+
+    The de-duplicated, partitioned entries are read by several branches of
+    the plan (distinct member-days, member-hours, the join back), so they are
+    checkpointed once; the checkpoint keeps their partitioning.
+    """
+    checkpoint_dir(gate_events.sparkSession)
+    entries = (
+        feed_by_member_hour(gate_events)
+        .where(F.col("kind") == "in")
+        .select("seq", "member_id", "ts", HOUR)
+        .checkpoint(eager=True)
+    )
+    return entry_decisions(entries, contracts).select(
         "seq",
         "member_id",
         F.col("ts").alias("check_in_time"),
@@ -153,26 +207,26 @@ def next_exit_times(events: DataFrame) -> DataFrame:
 
     Per-event windows run within (member, hour) partitions. Exits in later
     hours come from one summary row per member-hour: the earliest exit of
-    that hour, carried backwards over the member's hours.
+    that hour, carried backwards over the member's hours. Events from
+    :func:`feed_by_member_hour` keep their partitioning throughout.
     """
-    hour = F.floor(epoch_micros("ts") / F.lit(_MICROS_PER_HOUR)).cast("bigint")
-    ev = events.withColumn("_hour", hour)
-    within = Window.partitionBy("member_id", "_hour").orderBy("ts", "seq").rowsBetween(
+    ev = events if HOUR in events.columns else events.withColumn(HOUR, hour_index("ts"))
+    within = Window.partitionBy("member_id", HOUR).orderBy("ts", "seq").rowsBetween(
         1, Window.unboundedFollowing
     )
     exit_ts = F.when(F.col("kind") == "out", F.col("ts"))
     ev = ev.withColumn("_next_same", F.first(exit_ts, ignorenulls=True).over(within))
-    hours = ev.groupBy("member_id", "_hour").agg(F.min(exit_ts).alias("_first_out"))
-    later = Window.partitionBy("member_id").orderBy("_hour").rowsBetween(
+    hours = ev.groupBy("member_id", HOUR).agg(F.min(exit_ts).alias("_first_out"))
+    later = Window.partitionBy("member_id").orderBy(HOUR).rowsBetween(
         1, Window.unboundedFollowing
     )
     hours = hours.select(
-        "member_id", "_hour", F.min("_first_out").over(later).alias("_next_later")
+        "member_id", HOUR, F.min("_first_out").over(later).alias("_next_later")
     )
     return (
-        ev.join(hours, ["member_id", "_hour"])
+        ev.join(hours, ["member_id", HOUR])
         .withColumn("next_out", F.coalesce("_next_same", "_next_later"))
-        .drop("_hour", "_next_same", "_next_later")
+        .drop("_next_same", "_next_later")
     )
 
 
@@ -181,9 +235,16 @@ def pair_visits(gate_events: DataFrame, contracts: DataFrame) -> DataFrame:
 
     An exit closes every admitted entry still open, so an entry's end is the
     first exit after it whether or not that exit closed anything else.
-    Denied entries leave no row; arrival order plays no part.
+    Denied entries leave no row; arrival order plays no part. The
+    de-duplicated feed is checkpointed once (keeping its partitioning by
+    member and hour) because the exit windows and the decisions both read it.
     """
-    events = valid_gate_events(gate_events).select("seq", "member_id", "kind", "ts")
+    checkpoint_dir(gate_events.sparkSession)
+    events = (
+        feed_by_member_hour(gate_events)
+        .select("seq", "member_id", "kind", "ts", HOUR)
+        .checkpoint(eager=True)
+    )
     with_next = next_exit_times(events).where(F.col("kind") == "in")
     decided = entry_decisions(with_next, contracts).where("ok")
     return decided.select(

@@ -242,8 +242,9 @@ def decide_member_updates(calls: DataFrame, members: DataFrame, max_rounds: int
     accepted when their own checks pass. The others are decided in rounds.
     Each undecided call occupies slots: its new key, the key its member holds
     now (which it would release), and its member (one member slot for phone
-    changes and one for passport changes, which never affect each other). A call is decided in a
-    round when it is the earliest undecided call on every slot; such calls
+    changes and one for passport changes, which never affect each other). A
+    call is decided in a round when it is the earliest undecided call on every
+    slot; such calls
     touch disjoint keys, and every earlier call that could change the holders
     of their keys is already decided, so the current holders are exactly the
     holders at the call's time. The state (current keys of the members
