@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from palaestra.functions import canonical
 from palaestra.schemas import DAY_PARTITION_SOURCE, ENUMERATED_COLUMNS, SCHEMAS
-from palaestra.session import checkpoint_dir, configure
+from palaestra.session import checkpoint_dir, configure, shuffle_partitions
 from palaestra.sources.tables import table_path, typed_scan
 
 DAY_COLUMN = "day"
@@ -39,10 +39,11 @@ def write_table(df: DataFrame, table: str, out: str) -> None:
         df.write.mode("errorifexists").parquet(path)
         return
     # Range partitioning on (day, time) splits a busy day over several tasks
-    # and writes few, time-sorted files per day folder.
+    # and writes few, time-sorted files per day folder. The partition count
+    # is the session's shuffle partition count, sized for the cluster.
     (
         df.withColumn(DAY_COLUMN, F.to_date(source))
-        .repartitionByRange(DAY_COLUMN, source)
+        .repartitionByRange(shuffle_partitions(df.sparkSession), DAY_COLUMN, source)
         .sortWithinPartitions(DAY_COLUMN, source)
         .write.mode("errorifexists")
         .partitionBy(DAY_COLUMN)
@@ -53,21 +54,17 @@ def write_table(df: DataFrame, table: str, out: str) -> None:
 def load_club_tables(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Load all twelve tables from ``base`` into ``out``; one row per table with its row count.
 
-    The counts are taken from the written copies, so they are the rows both
-    read and written. Partitioned copies are read back without the day
-    column, i.e. with the declared schema.
+    Every row read is written (nothing is filtered or merged), so the count
+    of the source, which Parquet answers from file metadata, is also the
+    number written.
     """
     configure(spark)
     counts = []
     for table in SCHEMAS:
-        write_table(canonicalise(typed_scan(spark, base, table), table), table, out)
-        counts.append(
-            spark.read.schema(SCHEMAS[table])
-            .parquet(table_path(out, table))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(table).alias("table_name"), "row_count")
-        )
-    return reduce(DataFrame.unionByName, counts)
+        source = typed_scan(spark, base, table)
+        write_table(canonicalise(source, table), table, out)
+        counts.append((table, source.count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # Default rows of the reference tables, loaded only into a wholly empty table.
