@@ -181,15 +181,18 @@ def validate_checks(tables: ClubTables, as_of: str | _dt.datetime = DEFAULT_AS_O
 def data_quality_report(
     tables: ClubTables, as_of: str | _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Violation counts per table and rule, with the table's row count."""
-    violations = _union(
-        [
-            validate_columns(tables),
-            validate_unique(tables),
-            validate_references(tables),
-            validate_checks(tables, as_of),
+    """Violation counts per table and rule, with the table's row count.
+
+    Column and check rules of a table are evaluated together in one scan.
+    """
+    checks = check_rules(as_of)
+    per_row = []
+    for t in STORED_TABLES:
+        flags = column_rules(t) + [
+            F.when(~F.coalesce(pred, F.lit(True)), F.lit(name)) for name, pred in checks.get(t, [])
         ]
-    )
+        per_row.append(_violations(tables.table(t), t, flags))
+    violations = _union(per_row + [validate_unique(tables), validate_references(tables)])
     counts = violations.groupBy("table_name", "rule").agg(
         F.count(F.lit(1)).alias("violations")
     )

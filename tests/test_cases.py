@@ -276,3 +276,43 @@ def test_approx_queries_within_bounds(spark, data_root, name):
         if n < 0.005 * total:
             assert m not in listed
     assert all(abs(listed[m] - counts[m]) <= 0.005 * total for m in listed)
+
+
+def test_admitted_entries_become_open_visits_above_current_ids(spark):
+    visits = frame(spark, "visits", [(40, 10, 5, dt.datetime(2025, 1, 1, 9), None)])
+    decisions = spark.createDataFrame(
+        [
+            (7, 5, dt.datetime(2025, 2, 1, 9), True, 10, None),
+            (3, 5, dt.datetime(2025, 2, 1, 8), True, 10, None),
+            (5, 6, dt.datetime(2025, 2, 1, 8), False, None, "no_eligible_contract"),
+        ],
+        "seq bigint, member_id bigint, check_in_time timestamp_ntz, ok boolean, "
+        "contract_id bigint, reason string",
+    )
+    rows = sorted(tuple(r) for r in attendance.admitted_visits(decisions, visits).collect())
+    assert rows == [
+        (41, 10, 5, dt.datetime(2025, 2, 1, 8), None),
+        (42, 10, 5, dt.datetime(2025, 2, 1, 9), None),
+    ]
+
+
+def test_login_matching_ignores_case_and_trailing_spaces_only(spark):
+    staff = frame(
+        spark,
+        "employees",
+        [
+            (1, 1, "Last", "First", None, "Staff01", b"x" * 64, "9", None),
+            (2, 1, "Gone", "Away", None, "staff02", b"x" * 10, "8", dt.datetime(2025, 1, 1)),
+            (3, 9, "No", "Post", None, "staff03", b"x" * 64, "7", None),
+        ],
+    )
+    positions = frame(spark, "positions", [(1, "Coach", 3)])
+    calls = requests_frame(
+        spark,
+        "login",
+        [{"login": "STAFF01  "}, {"login": " staff01"}, {"login": "staff02"}, {"login": "staff03"}],
+    )
+    rows = reports.staff_access(reports.login_requests(calls), staff, positions).collect()
+    assert [(r["seq"], r["employee_id"], r["name"], r["position"]) for r in rows] == [
+        (1, 1, "First Last", "Coach")
+    ]
