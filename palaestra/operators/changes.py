@@ -181,6 +181,51 @@ def apply_contract_changes(
     return ChangeResult(table, audit)
 
 
+def audit_row_images(
+    before: DataFrame,
+    after: DataFrame,
+    key: str,
+    table_name: str,
+    descriptions: dict[str, str],
+    when,
+    system_employee_id: int = 1,
+) -> DataFrame:
+    """Audit rows from the before and after images of the rows a statement touched.
+
+    A key only in ``after`` was inserted, only in ``before`` deleted, in both
+    updated (even when no value changed). ``descriptions`` maps INSERT,
+    UPDATE and DELETE to the logged text; ``when`` is the time of the change.
+    """
+    b = before.select(F.col(key).alias("_k"), F.lit(True).alias("_before"))
+    a = after.select(F.col(key).alias("_k"), F.lit(True).alias("_after"))
+    kind = (
+        F.when(F.col("_before").isNull(), F.lit("INSERT"))
+        .when(F.col("_after").isNull(), F.lit("DELETE"))
+        .otherwise(F.lit("UPDATE"))
+    )
+    text = F.create_map(*[x for k, v in descriptions.items() for x in (F.lit(k), F.lit(v))])
+    return (
+        b.join(a, "_k", "full")
+        .select(
+            F.lit(system_employee_id).cast("bigint").alias("employee_id"),
+            (when if not isinstance(when, str) else F.lit(when).cast("timestamp_ntz")).alias(
+                "operation_time"
+            ),
+            kind.alias("operation_type"),
+            F.lit(table_name).alias("table_name"),
+            F.col("_k").cast("bigint").alias("record_id"),
+        )
+        .withColumn("description", text[F.col("operation_type")])
+    )
+
+
+CONTRACT_AUDIT_TEXT = {
+    "INSERT": "New contract created",
+    "UPDATE": "Contract updated",
+    "DELETE": "Contract deleted",
+}
+
+
 # --------------------------------------------------------------------------
 # Member updates
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -441,6 +441,63 @@ def revenue(payments: DataFrame, start_date: str | _dt.date, end_date: str | _dt
     )
 
 
+def revenue_for_periods(payments: DataFrame, periods: DataFrame) -> DataFrame:
+    """Completed revenue for many inclusive day ranges at once.
+
+    ``periods`` has ``period_id, start_date, end_date``. Payments are summed
+    per day, the daily sums are accumulated along the calendar (one row per
+    day between the first and last payment, a size set by the calendar), and
+    each period takes the difference of two running totals, found by
+    equi-joins on dates. The payment table is read once however many
+    periods are asked for, and no period is compared with every day.
+    """
+    spark = payments.sparkSession
+    daily = (
+        completed_payments(payments)
+        .groupBy(F.to_date("payment_date").alias("_day"))
+        .agg(F.sum("amount").alias("_amount"))
+    )
+    bounds = daily.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
+    zero = F.lit(0).cast(SUM_MONEY)
+    if bounds["lo"] is None:
+        return periods.select("period_id", "start_date", "end_date", zero.alias("revenue"))
+    lo, hi = bounds["lo"], bounds["hi"]
+    span = (hi - lo).days + 1
+    calendar = spark.range(-1, span).select(
+        F.date_add(date_literal(lo), F.col("id").cast("int")).alias("_day")
+    )
+    running = calendar.join(daily, "_day", "left").select(
+        "_day",
+        F.coalesce(
+            F.sum(F.coalesce("_amount", zero)).over(
+                Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+            ),
+            zero,
+        ).alias("_total"),
+    )
+
+    def clamp(c):
+        return F.least(F.greatest(c, F.date_sub(date_literal(lo), 1)), date_literal(hi))
+
+    upto_end = running.select(F.col("_day").alias("_e"), F.col("_total").alias("_te"))
+    before_start = running.select(F.col("_day").alias("_s"), F.col("_total").alias("_ts"))
+    keyed = periods.withColumn("_e", clamp(F.col("end_date"))).withColumn(
+        "_s", clamp(F.date_sub("start_date", 1))
+    )
+    return (
+        keyed.join(upto_end, "_e", "left")
+        .join(before_start, "_s", "left")
+        .select(
+            "period_id",
+            "start_date",
+            "end_date",
+            F.when(
+                F.col("start_date") <= F.col("end_date"), F.col("_te") - F.col("_ts")
+            ).otherwise(zero).cast(SUM_MONEY).alias("revenue"),
+        )
+    )
+
+
 def monthly_revenue(payments: DataFrame) -> DataFrame:
     done = is_value("status", "Completed")
     return (

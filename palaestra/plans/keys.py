@@ -92,3 +92,52 @@ def assign_keys_above(
 ) -> DataFrame:
     """Dense keys above the maximum ``table_key`` of ``table``, in ``order``."""
     return assign_keys(df, order, key, current_max(table, table_key), partitions)
+
+
+# Values a new row receives when the writer leaves a column out, by table.
+# ``None`` marks "the time of the write" (the call's received_at, or as_of).
+ROW_DEFAULTS: dict[str, dict[str, object]] = {
+    "positions": {"access_level": 1},
+    "payments": {"payment_date": None, "payment_type": "Cash", "status": "Completed"},
+    "contracts": {"status": "Active"},
+    "training_schedule": {"status": "Scheduled"},
+    "equipment": {"status": "InUse"},
+    "visits": {"check_in_time": None},
+}
+
+
+def append_rows(
+    target: DataFrame,
+    rows: DataFrame,
+    table: str,
+    order: list[str | Column],
+    written_at: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows`` to ``target`` with defaults filled and new dense keys.
+
+    Columns of the table missing from ``rows`` (or null there) take the
+    table's default; "time of the write" defaults take ``written_at``. Keys
+    continue above the target's current maximum, in ``order``. Returns the
+    new rows (with their keys) and the target with them appended; writing
+    the result is left to the caller, since a Parquet table cannot be
+    appended to in place while it is being read.
+    """
+    from palaestra.schemas import SCHEMAS, primary_key
+
+    schema = SCHEMAS[table]
+    key = primary_key(table)
+    filled = rows
+    for column, default in ROW_DEFAULTS.get(table, {}).items():
+        value = written_at if default is None else F.lit(default)
+        if value is None:
+            continue
+        if column in rows.columns:
+            filled = filled.withColumn(column, F.coalesce(F.col(column), value))
+        else:
+            filled = filled.withColumn(column, value)
+    for field in schema.fields:
+        if field.name not in filled.columns and field.name != key:
+            filled = filled.withColumn(field.name, F.lit(None))
+    keyed = assign_keys(filled, order, key, current_max(target, key))
+    new_rows = keyed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return new_rows, target.unionByName(new_rows)

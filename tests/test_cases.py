@@ -316,3 +316,67 @@ def test_login_matching_ignores_case_and_trailing_spaces_only(spark):
     assert [(r["seq"], r["employee_id"], r["name"], r["position"]) for r in rows] == [
         (1, 1, "First Last", "Coach")
     ]
+
+
+def test_append_rows_fills_defaults_and_keys(spark):
+    from palaestra.plans.keys import append_rows
+
+    target = frame(spark, "payments", [(5, Decimal("1.00"), NOW, "Card", "Pending")])
+    rows = spark.createDataFrame(
+        [(2, Decimal("9.99"), None), (1, Decimal("0.00"), "Online")],
+        "seq bigint, amount decimal(10,2), payment_type string",
+    )
+    new, table = append_rows(target, rows.drop("seq").withColumn("seq", F.lit(1)), "payments", ["amount"], F.lit(NOW))
+    got = sorted(tuple(r) for r in new.collect())
+    assert got == [
+        (6, Decimal("0.00"), NOW, "Online", "Completed"),
+        (7, Decimal("9.99"), NOW, "Cash", "Completed"),
+    ]
+    assert table.count() == 3
+
+
+def test_revenue_for_periods_sums_days_once(spark):
+    payments = frame(
+        spark,
+        "payments",
+        [
+            (1, Decimal("10.00"), dt.datetime(2024, 1, 31, 23, 59, 59), "Cash", "Completed"),
+            (2, Decimal("5.00"), dt.datetime(2024, 1, 31, 10, 0), "Cash", "Pending"),
+            (3, Decimal("2.50"), dt.datetime(2024, 2, 1, 0, 0), "Card", "completed "),
+        ],
+    )
+    periods = spark.createDataFrame(
+        [(1, dt.date(2024, 1, 1), dt.date(2024, 1, 31)), (2, dt.date(2024, 2, 1), dt.date(2024, 1, 1))],
+        "period_id int, start_date date, end_date date",
+    )
+    got = {r["period_id"]: r["revenue"] for r in reports.revenue_for_periods(payments, periods).collect()}
+    assert got == {1: Decimal("10.00"), 2: Decimal("0.00")}
+
+
+def test_audit_from_row_images(spark):
+    from palaestra.operators.changes import CONTRACT_AUDIT_TEXT, audit_row_images
+
+    before = spark.createDataFrame([(1,), (2,)], "contract_id bigint")
+    after = spark.createDataFrame([(2,), (3,)], "contract_id bigint")
+    rows = audit_row_images(before, after, "contract_id", "Contracts", CONTRACT_AUDIT_TEXT, "2025-01-01 00:00:00")
+    got = sorted((r["record_id"], r["operation_type"], r["description"]) for r in rows.collect())
+    assert got == [
+        (1, "DELETE", "Contract deleted"),
+        (2, "UPDATE", "Contract updated"),
+        (3, "INSERT", "New contract created"),
+    ]
+
+
+def test_revenue_for_periods_equals_single_range_revenue(spark, sf001):
+    t = ClubTables(spark, sf001)
+    ranges = [
+        (1, dt.date(2025, 1, 1), dt.date(2025, 6, 30)),
+        (2, dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+        (3, dt.date(2024, 2, 29), dt.date(2024, 2, 29)),
+        (4, dt.date(2026, 1, 1), dt.date(2026, 2, 1)),
+        (5, dt.date(2025, 3, 1), dt.date(2025, 2, 1)),
+    ]
+    periods = spark.createDataFrame(ranges, "period_id int, start_date date, end_date date")
+    got = {r["period_id"]: r["revenue"] for r in reports.revenue_for_periods(t.payments, periods).collect()}
+    for pid, start, end in ranges:
+        assert got[pid] == reports.revenue(t.payments, start, end).first()["revenue"]
