@@ -138,9 +138,9 @@ def claim_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     Returns the accepted ``seq`` values.
     """
     checkpoint_dir(candidates.sparkSession)
-    c1 = candidates.groupBy("k1").agg(F.count(F.lit(1)).alias("_n1"))
-    c2 = candidates.groupBy("k2").agg(F.count(F.lit(1)).alias("_n2"))
-    counted = candidates.join(c1, "k1").join(c2, "k2")
+    first_key_counts = candidates.groupBy("k1").agg(F.count(F.lit(1)).alias("_n1"))
+    second_key_counts = candidates.groupBy("k2").agg(F.count(F.lit(1)).alias("_n2"))
+    counted = candidates.join(first_key_counts, "k1").join(second_key_counts, "k2")
     free = counted.where((F.col("_n1") == 1) & (F.col("_n2") == 1)).select("seq")
     pending = (
         counted.where((F.col("_n1") > 1) | (F.col("_n2") > 1))
@@ -152,11 +152,11 @@ def claim_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         if pending.isEmpty():
             log.info("key claims decided in %d rounds", round_no)
             break
-        m1 = pending.groupBy("k1").agg(F.min("seq").alias("_m1"))
-        m2 = pending.groupBy("k2").agg(F.min("seq").alias("_m2"))
+        earliest_on_first = pending.groupBy("k1").agg(F.min("seq").alias("_m1"))
+        earliest_on_second = pending.groupBy("k2").agg(F.min("seq").alias("_m2"))
         winners = (
-            pending.join(m1, "k1")
-            .join(m2, "k2")
+            pending.join(earliest_on_first, "k1")
+            .join(earliest_on_second, "k2")
             .where((F.col("seq") == F.col("_m1")) & (F.col("seq") == F.col("_m2")))
             .select("seq", "k1", "k2")
             .checkpoint(eager=True)

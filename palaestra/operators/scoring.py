@@ -60,10 +60,10 @@ def attendance_forecast(
         F.col("day") > date_literal(last_day - _dt.timedelta(days=56))
     )
     sums = history.agg(
-        F.sum(F.when(recent, F.col("entries"))).alias("e1"),
-        F.sum(F.when(before, F.col("entries"))).alias("e0"),
-        F.sum(F.when(recent, F.col("visits"))).alias("v1"),
-        F.sum(F.when(before, F.col("visits"))).alias("v0"),
+        F.sum(F.when(recent, F.col("entries"))).alias("entries_recent"),
+        F.sum(F.when(before, F.col("entries"))).alias("entries_before"),
+        F.sum(F.when(recent, F.col("visits"))).alias("visits_recent"),
+        F.sum(F.when(before, F.col("visits"))).alias("visits_before"),
     ).first()
 
     def trend(now, then):
@@ -71,7 +71,8 @@ def attendance_forecast(
             return 1.0
         return min(2.0, max(0.5, float(now or 0) / float(then)))
 
-    te, tv = trend(sums["e1"], sums["e0"]), trend(sums["v1"], sums["v0"])
+    te = trend(sums["entries_recent"], sums["entries_before"])
+    tv = trend(sums["visits_recent"], sums["visits_before"])
     by_weekday = history.groupBy(F.dayofweek("day").alias("weekday")).agg(
         F.avg("entries").alias("_e"), F.avg("visits").alias("_v")
     )

@@ -49,7 +49,7 @@ def test_minute_boundaries(spark):
 
 def test_open_visit_measured_to_report_time(spark):
     visits = frame(spark, "visits", [(1, 10, 5, dt.datetime(2025, 6, 30, 23, 30, 45), None)])
-    members = frame(spark, "members", [member(5, "1", "P1")])
+    members = frame(spark, "members", [member(5, "1", "PA1")])
     contracts = frame(
         spark, "contracts", [(10, 5, 1, 1, 1, dt.date(2025, 1, 1), dt.date(2025, 12, 1), "Active")]
     )
@@ -59,7 +59,7 @@ def test_open_visit_measured_to_report_time(spark):
 
 
 def test_three_part_name_keeps_trailing_space(spark):
-    members = frame(spark, "members", [member(5, "1", "P1", last="A", first="B")])
+    members = frame(spark, "members", [member(5, "1", "PA1", last="A", first="B")])
     contracts = frame(
         spark, "contracts", [(10, 5, 1, 2, 3, dt.date(2024, 1, 1), dt.date(2024, 2, 1), "ACTIVE  ")]
     )

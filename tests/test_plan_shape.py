@@ -56,6 +56,7 @@ def test_day_partitioned_copy_prunes_folders(spark, sf0001):
 
 
 def test_jdbc_columns_are_cast_to_the_declared_schema(spark):
+    # a made-up payment row, shaped as a database would return it
     raw = spark.createDataFrame(
         [(1, "3.5", "Cash", "Completed", "2025-01-01 10:00:00")],
         "PAYMENT_ID int, AMOUNT string, PAYMENT_TYPE string, STATUS string, PAYMENT_DATE string",

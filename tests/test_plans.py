@@ -35,6 +35,7 @@ def test_seed_only_empty_tables(spark, sf0001):
 
 
 def test_seed_keeps_a_single_unrelated_row(spark):
+    # a made-up hall row
     target = spark.createDataFrame([(42, "Sauna", 3, None)], SCHEMAS["halls"])
     assert load.seed_if_empty(spark, target, "halls").collect() == target.collect()
 

@@ -18,7 +18,7 @@ from palaestra.operators import changes, intake
 from palaestra.sources.tables import club_tables
 from tests import model
 
-PHONES = ["p1", "P1 ", "p2", "p3", "p4"]
+PHONES = ["ph1", "PH1 ", "ph2", "ph3", "ph4"]
 PASSPORTS = ["x1", "x2", "X2", "x3"]
 NOW = dt.datetime(2025, 3, 1, 12, 0)
 
