@@ -80,6 +80,35 @@ def contract_renewals(contracts: DataFrame) -> DataFrame:
     )
 
 
+def plan_churn(contracts: DataFrame, subscription_types: DataFrame, last_day="2025-05-31") -> DataFrame:
+    """Per plan and month of end date: contracts ended, renewed within 30 days, churn share.
+
+    Only contracts whose end date is on or before ``last_day`` count, so the
+    30 days after each end are observed in full. ``renewed`` is the member's
+    next contract (by start date, then id) starting at most 30 days after the
+    end, as in :func:`contract_renewals`.
+    """
+    ended = contract_renewals(contracts).where(F.col("end_date") <= date_literal(last_day))
+    plans = F.broadcast(subscription_types.select("subscription_type_id", "title"))
+    return (
+        ended.join(contracts.select("contract_id", "subscription_type_id"), "contract_id")
+        .groupBy("subscription_type_id", month_of("end_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("ended"),
+            F.count(F.when(F.col("renewed"), 1)).alias("renewed"),
+        )
+        .join(plans, "subscription_type_id", "left")
+        .select(
+            "subscription_type_id",
+            "title",
+            "month",
+            "ended",
+            "renewed",
+            (1.0 - F.col("renewed") / F.col("ended")).alias("churn_share"),
+        )
+    )
+
+
 def membership_spells(contracts: DataFrame) -> DataFrame:
     """Continuous runs of covered days per member; touching contracts merge."""
     covered = contracts.where(F.col("end_date") >= F.col("start_date")).select(
@@ -152,6 +181,11 @@ def run_contract_renewals(spark: SparkSession, base: str) -> DataFrame:
     return contract_renewals(club_tables(spark, base).contracts)
 
 
+def run_plan_churn(spark: SparkSession, base: str) -> DataFrame:
+    t = club_tables(spark, base)
+    return plan_churn(t.contracts, t.subscription_types)
+
+
 def run_membership_spells(spark: SparkSession, base: str) -> DataFrame:
     return membership_spells(club_tables(spark, base).contracts)
 

@@ -498,6 +498,27 @@ def revenue_for_periods(payments: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_revenue(payments: DataFrame) -> DataFrame:
+    """Completed revenue per calendar quarter that has any payment.
+
+    The quarters are derived from the payment dates and summed with
+    :func:`revenue_for_periods`, so the payments are read once for all of them.
+    """
+    quarters = (
+        payments.select(F.trunc(F.to_date("payment_date"), "quarter").alias("start_date"))
+        .where(F.col("start_date").isNotNull())
+        .distinct()
+        .select(
+            F.col("start_date").alias("period_id"),
+            "start_date",
+            F.date_sub(F.add_months("start_date", 3), 1).alias("end_date"),
+        )
+    )
+    return revenue_for_periods(payments, quarters).select(
+        F.col("start_date").alias("quarter_start"), "end_date", "revenue"
+    ).withColumnRenamed("end_date", "quarter_end")
+
+
 def monthly_revenue(payments: DataFrame) -> DataFrame:
     done = is_value("status", "Completed")
     return (
@@ -678,6 +699,10 @@ def run_revenue(
     return revenue(club_tables(spark, base).payments, start_date, end_date)
 
 
+def run_quarterly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return quarterly_revenue(club_tables(spark, base).payments)
+
+
 def run_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
     return monthly_revenue(club_tables(spark, base).payments)
 
