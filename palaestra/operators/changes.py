@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from palaestra.functions import canonical, is_one_of, key_text, name2
 from palaestra.functions.payload import DATE_PATTERN, as_integer, is_object, parse, requests_of
-from palaestra.operators.intake import audit_rows
+from palaestra.operators.intake import audit_rows, present, presence
 from palaestra.schemas import CONTRACT_STATUSES, LENGTH_LIMITS
 from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import club_tables
@@ -53,7 +53,11 @@ def _soft_delete(table: DataFrame, calls: DataFrame, key: str) -> tuple[DataFram
     Returns the updated table and the matched calls (every call whose key
     names a row, repeats included).
     """
-    matched = calls.join(table.select(key).distinct(), key, "left_semi")
+    matched = (
+        calls.join(presence(table, key, key), key)
+        .where(present(key))
+        .select(*calls.columns)
+    )
     first = matched.groupBy(key).agg(F.min(F.struct("seq", "now")).alias("_first"))
     updated = (
         table.join(first.select(key, F.col("_first.now").alias("_stamp")), key, "left")
@@ -129,8 +133,11 @@ def contract_change_calls(
         .where(F.col("contract_id").isNotNull())
         .join(referenced, "contract_id", "left_anti")
     )
-    calls = changes.unionByName(deletions).join(
-        contracts.select("contract_id").distinct(), "contract_id", "left_semi"
+    calls = (
+        changes.unionByName(deletions)
+        .join(presence(contracts, "contract_id", "contract_id"), "contract_id")
+        .where(present("contract_id"))
+        .drop("_from_contract_id", "_until_contract_id")
     )
     removal = (
         calls.where(F.col("operation_type") == "DELETE")
@@ -270,11 +277,10 @@ def member_update_calls(service_requests: DataFrame, members: DataFrame) -> Data
     any_broken = broken[0]
     for b in broken[1:]:
         any_broken = any_broken | F.coalesce(b, F.lit(True))
-    known = members.select("member_id").distinct().withColumn("_known", F.lit(True))
     return (
         parsed.withColumn("_birth", birth)
-        .join(known, "member_id", "left")
-        .withColumn("_static_ok", ~any_broken & F.col("_known").isNotNull())
+        .join(presence(members, "member_id", "member_id"), "member_id", "left")
+        .withColumn("_static_ok", ~any_broken & F.coalesce(present("member_id"), F.lit(False)))
         .withColumn("_new_phone", F.when(F.col("_sets_phone"), key_text("_v_phone")))
         .withColumn("_new_passport", F.when(F.col("_sets_passport_data"), key_text("_v_passport_data")))
     )

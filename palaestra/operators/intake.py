@@ -118,6 +118,35 @@ def _field(name: str):
     return F.col(f"p.{name}")
 
 
+# Optional columns a table carries while one queue of calls is applied stage
+# by stage: the seq of the call that created the row, and of the call that
+# deleted it. Rows without them existed before the queue and stay.
+CREATED_SEQ = "_created_seq"
+DELETED_SEQ = "_deleted_seq"
+_NEVER = 2**62
+
+
+def presence(rows: DataFrame, key: str, alias: str, live_only: bool = False) -> DataFrame:
+    """Per ``key`` of ``rows``: the seq range in which the row exists.
+
+    Returns ``alias``, ``_from_<alias>`` and ``_until_<alias>``; a call with
+    ``seq`` strictly inside the range sees the row. ``live_only`` drops rows
+    soft-deleted before the queue (a non-null ``deleted_at``).
+    """
+    src = rows.where(F.col("deleted_at").isNull()) if live_only else rows
+    created = F.col(CREATED_SEQ) if CREATED_SEQ in rows.columns else F.lit(None)
+    deleted = F.col(DELETED_SEQ) if DELETED_SEQ in rows.columns else F.lit(None)
+    return src.groupBy(F.col(key).alias(alias)).agg(
+        F.min(F.coalesce(created.cast("bigint"), F.lit(-1).cast("bigint"))).alias(f"_from_{alias}"),
+        F.max(F.coalesce(deleted.cast("bigint"), F.lit(_NEVER).cast("bigint"))).alias(f"_until_{alias}"),
+    )
+
+
+def present(alias: str, seq: str = "seq"):
+    """The row joined by :func:`presence` exists at the call's ``seq``."""
+    return (F.col(f"_from_{alias}") < F.col(seq)) & (F.col(f"_until_{alias}") > F.col(seq))
+
+
 def _ids(df: DataFrame, column: str, alias: str) -> DataFrame:
     return df.select(F.col(column).alias(alias)).distinct().withColumn(f"{alias}_found", F.lit(True))
 
@@ -358,7 +387,7 @@ def create_contracts(
         F.coalesce(start, F.to_date("now")).alias("start_date"),
         bad.alias("_bad"),
     )
-    live_members = members.where(F.col("deleted_at").isNull())
+    live_members = presence(members, "member_id", "member_id", live_only=True)
     plans = F.broadcast(
         subscription_types.select("subscription_type_id", "duration_days").dropDuplicates(
             ["subscription_type_id"]
@@ -367,7 +396,7 @@ def create_contracts(
     typed = F.coalesce(F.col("_raw_type"), F.lit("Cash"))
     end = F.date_add("start_date", F.col("duration_days"))
     judged = (
-        calls.join(_ids(live_members, "member_id", "member_id"), "member_id", "left")
+        calls.join(live_members, "member_id", "left")
         .join(plans, "subscription_type_id", "left")
         .join(_ids(employees, "employee_id", "employee_id"), "employee_id", "left")
         .withColumn("end_date", end)
@@ -375,7 +404,7 @@ def create_contracts(
             "reason",
             first_reason(
                 ("bad_value", F.col("_bad") | (F.year("end_date") > 9999)),
-                ("member_not_found", F.col("member_id_found").isNull()),
+                ("member_not_found", ~F.coalesce(present("member_id"), F.lit(False))),
                 ("negative_amount", F.col("amount") < 0),
                 ("subscription_type_not_found", F.col("duration_days").isNull()),
                 (
@@ -490,10 +519,10 @@ def book_trainings(
         F.coalesce(logger, F.lit(system_employee_id).cast("bigint")).alias("log_employee_id"),
         bad.alias("_bad"),
     )
-    live_members = members.where(F.col("deleted_at").isNull())
+    live_members = presence(members, "member_id", "member_id", live_only=True)
     staff = employees.select("employee_id").distinct()
     judged = (
-        calls.join(_ids(live_members, "member_id", "member_id"), "member_id", "left")
+        calls.join(live_members, "member_id", "left")
         .join(F.broadcast(_ids(halls, "hall_id", "hall_id")), "hall_id", "left")
         .join(
             staff.select(F.col("employee_id").alias("trainer_id"), F.lit(True).alias("_trainer_found")),
@@ -511,7 +540,7 @@ def book_trainings(
             "reason",
             first_reason(
                 ("bad_value", F.col("_bad")),
-                ("member_not_found", F.col("member_id_found").isNull()),
+                ("member_not_found", ~F.coalesce(present("member_id"), F.lit(False))),
                 ("hall_not_found", F.col("hall_id_found").isNull()),
                 ("negative_amount", F.col("amount") < 0),
                 (

@@ -572,9 +572,15 @@ def staff_access(
     """Resolve logins to live staff with access level and title.
 
     Logins match ignoring case and trailing spaces. The stored credential is
-    only checked for shape (exactly 64 bytes); it is never output.
+    only checked for shape (exactly 64 bytes); it is never output. Staff
+    deleted by an earlier call of the same queue (``_deleted_seq``) no longer
+    match later calls.
     """
+    deleted_seq = (
+        F.col("_deleted_seq") if "_deleted_seq" in employees.columns else F.lit(None).cast("bigint")
+    )
     staff = live(employees).select(
+        deleted_seq.alias("_gone_after"),
         key_text("login").alias("_login_key"),
         "employee_id",
         "position_id",
@@ -588,6 +594,7 @@ def staff_access(
         logins.where(F.col("login").isNotNull())
         .withColumn("_login_key", key_text("login"))
         .join(staff, "_login_key")
+        .where(F.col("_gone_after").isNull() | (F.col("_gone_after") > F.col("seq")))
         .join(pos, "position_id")
         .select(
             "seq",

@@ -1,20 +1,20 @@
 """The whole service request queue, run as the club's write back end would.
 
 The queue is first quarantined (payloads that are not JSON objects, unknown
-methods). The ten services then run as stages, each against the tables as
-the earlier stages left them:
-
-1. registrations, 2. member updates, 3. member deletions,
-4. staff deletions, 5. sales, 6. bookings, 7. equipment status,
-8. contract status changes and deletions, 9. logins.
-
-Within a service, calls apply in ``seq`` order exactly. Across services the
-stage order stands in for the call order: a call sees the effects of every
-call of an earlier stage, whatever their ``seq``, and of no call of a later
-stage. The result equals a one-by-one replay whenever no call depends on a
-call of another service that comes later in the queue but in an earlier
-stage (for instance a sale to a member whose deletion is queued after the
-sale is refused here, while a one-by-one replay would accept it).
+methods). The ten services then run as stages:
+
+1. registrations, 2. member updates, 3. member deletions, 4. staff deletions,
+5. sales, 6. bookings, 7. equipment status, 8. contract status changes and
+deletions, 9. logins.
+
+Within a service, calls apply in ``seq`` order exactly. Across services,
+rows carry the ``seq`` of the call that created them (new members, new
+contracts) and of the call that deleted them (member and staff soft
+deletes), and a call only sees rows that exist at its own ``seq``: a sale to
+a member deleted later in the queue is accepted, a sale to a member
+registered later is refused, a login by staff deleted earlier fails. One
+interplay remains staged: registrations judge phone and passport uniqueness
+before member updates and deletions of the same queue are applied.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaestra.operators import changes, intake, quality, reports
+from palaestra.operators.intake import CREATED_SEQ, DELETED_SEQ, present, presence
 from palaestra.sources.tables import ClubTables, club_tables
 
 OUTCOME_COLUMNS = ("seq", "method", "ok", "record_id", "reason")
+_DELETED_AT = "_deleted_now"
 
 
 @dataclass
@@ -45,6 +47,69 @@ def _outcome(df: DataFrame, method: str, record: str | None) -> DataFrame:
     )
 
 
+def _tracked(table: DataFrame) -> DataFrame:
+    """A table as it stood before the queue: created and deleted by no call."""
+    return (
+        table.withColumn(CREATED_SEQ, F.lit(None).cast("bigint"))
+        .withColumn(DELETED_SEQ, F.lit(None).cast("bigint"))
+        .withColumn(_DELETED_AT, F.lit(None).cast("timestamp_ntz"))
+    )
+
+
+def _created(rows: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
+    """New rows tagged with the seq of the call that created them."""
+    made = outcomes.where("ok").select(F.col("seq").alias(CREATED_SEQ), key)
+    return (
+        rows.join(made, key)
+        .withColumn(DELETED_SEQ, F.lit(None).cast("bigint"))
+        .withColumn(_DELETED_AT, F.lit(None).cast("timestamp_ntz"))
+    )
+
+
+def _soft_deletions(accepted: DataFrame, table: DataFrame, method: str, key: str):
+    """Apply soft deletes as tracked deletions; return (table, outcomes).
+
+    A call matches when its row exists at the call's seq. The first matching
+    call of a row that is still live stamps it (seq and time); repeats match
+    but change nothing.
+    """
+    calls = changes.target_calls(accepted, method, key)
+    matched = (
+        calls.join(presence(table, key, key), key)
+        .where(present(key))
+        .select("seq", "now", key)
+    )
+    first = matched.groupBy(key).agg(F.min(F.struct("seq", "now")).alias("_first"))
+    still_live = F.col("deleted_at").isNull() & F.col(DELETED_SEQ).isNull()
+    updated = (
+        table.join(first, key, "left")
+        .withColumn(_DELETED_AT, F.when(still_live, F.col("_first.now")).otherwise(F.col(_DELETED_AT)))
+        .withColumn(DELETED_SEQ, F.when(still_live, F.col("_first.seq")).otherwise(F.col(DELETED_SEQ)))
+        .drop("_first")
+    )
+    all_calls = accepted.where(F.col("method") == method).select("seq")
+    outcome = _outcome(
+        all_calls.join(matched.select("seq", key, F.lit(True).alias("ok")), "seq", "left")
+        .join(calls.select("seq", F.col(key).alias("_asked")), "seq", "left")
+        .select(
+            "seq",
+            F.coalesce("ok", F.lit(False)).alias("ok"),
+            F.coalesce(key, "_asked").alias(key),
+            F.when(F.col("ok").isNull(), F.lit("not_found")).alias("reason"),
+        ),
+        method,
+        key,
+    )
+    return updated, outcome
+
+
+def _final(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop the queue's bookkeeping, stamping tracked soft deletes."""
+    if _DELETED_AT in table.columns and "deleted_at" in columns:
+        table = table.withColumn("deleted_at", F.coalesce("deleted_at", _DELETED_AT))
+    return table.select(*columns)
+
+
 def process_service_requests(tables: ClubTables) -> QueueResult:
     accepted, quarantined = quality.quarantine_service_requests(tables.service_requests)
     accepted = accepted.checkpoint(eager=True)
@@ -59,15 +124,18 @@ def process_service_requests(tables: ClubTables) -> QueueResult:
     ]
     audit = []
 
-    members = tables.members
-    reg = intake.register_members(accepted, members, tables.employees)
+    reg = intake.register_members(accepted, tables.members, tables.employees)
     outcomes.append(_outcome(reg.outcomes, "register_member", "member_id"))
-    members = members.unionByName(reg.rows["members"]).checkpoint(eager=True)
+    members = (
+        _tracked(tables.members)
+        .unionByName(_created(reg.rows["members"], reg.outcomes, "member_id"))
+        .checkpoint(eager=True)
+    )
     audit.append(reg.audit)
 
     members, updates = changes.apply_member_updates(accepted, members)
     members = members.checkpoint(eager=True)
-    calls = changes.member_update_calls(accepted, tables.members).select("seq", "member_id")
+    calls = changes.member_update_calls(accepted, members).select("seq", "member_id")
     applied = updates.select("seq").withColumn("ok", F.lit(True))
     outcomes.append(
         _outcome(
@@ -83,39 +151,27 @@ def process_service_requests(tables: ClubTables) -> QueueResult:
     )
     audit.append(changes.audit_member_updates(updates))
 
-    def deletions(method: str, key: str, table: DataFrame) -> DataFrame:
-        calls = changes.target_calls(accepted, method, key)
-        matched = calls.join(table.select(key).distinct(), key, "left_semi").select(
-            "seq", F.lit(True).alias("ok")
-        )
-        all_calls = accepted.where(F.col("method") == method).select("seq")
-        return _outcome(
-            all_calls.join(matched, "seq", "left")
-            .join(calls.select("seq", key), "seq", "left")
-            .select(
-                "seq",
-                F.coalesce("ok", F.lit(False)).alias("ok"),
-                key,
-                F.when(F.col("ok").isNull(), F.lit("not_found")).alias("reason"),
-            ),
-            method,
-            key,
-        )
+    members, deleted = _soft_deletions(accepted, members, "delete_member", "member_id")
+    members = members.checkpoint(eager=True)
+    outcomes.append(deleted)
 
-    outcomes.append(deletions("delete_member", "member_id", members))
-    members = changes.soft_delete_members(accepted, members).table.checkpoint(eager=True)
-    employees = tables.employees
-    outcomes.append(deletions("delete_employee", "employee_id", employees))
-    staff = changes.soft_delete_employees(accepted, employees)
-    employees = staff.table.checkpoint(eager=True)
-    audit.append(staff.audit)
+    audit.append(changes.soft_delete_employees(accepted, tables.employees).audit)
+    employees, deleted = _soft_deletions(
+        accepted, _tracked(tables.employees), "delete_employee", "employee_id"
+    )
+    employees = employees.checkpoint(eager=True)
+    outcomes.append(deleted)
 
     sales = intake.create_contracts(
         accepted, members, tables.subscription_types, employees, tables.payments, tables.contracts
     )
     outcomes.append(_outcome(sales.outcomes, "create_contract", "contract_id"))
     payments = tables.payments.unionByName(sales.rows["payments"]).checkpoint(eager=True)
-    contracts = tables.contracts.unionByName(sales.rows["contracts"]).checkpoint(eager=True)
+    contracts = (
+        _tracked(tables.contracts)
+        .unionByName(_created(sales.rows["contracts"], sales.outcomes, "contract_id"))
+        .checkpoint(eager=True)
+    )
     audit.append(sales.audit)
 
     bookings = intake.book_trainings(
@@ -177,10 +233,10 @@ def process_service_requests(tables: ClubTables) -> QueueResult:
     )
 
     result_tables = {
-        "members": members,
-        "employees": employees,
+        "members": _final(members, tables.members.columns),
+        "employees": _final(employees, tables.employees.columns),
         "payments": payments,
-        "contracts": changed.table,
+        "contracts": _final(changed.table, tables.contracts.columns),
         "training_schedule": sessions,
         "equipment": equipment.rows["equipment"],
     }

@@ -380,3 +380,64 @@ def test_revenue_for_periods_equals_single_range_revenue(spark, sf001):
     got = {r["period_id"]: r["revenue"] for r in reports.revenue_for_periods(t.payments, periods).collect()}
     for pid, start, end in ranges:
         assert got[pid] == reports.revenue(t.payments, start, end).first()["revenue"]
+
+
+def test_queue_calls_see_rows_as_of_their_own_seq(spark):
+    from palaestra.plans.requests import process_service_requests
+
+    when = dt.datetime(2025, 2, 1, 10, 0)
+    t = _tables(
+        spark,
+        positions=frame(spark, "positions", [(1, "Coach", 3)]),
+        subscription_types=frame(spark, "subscription_types", [(1, "Month", 30, Decimal("10.00"))]),
+        halls=frame(spark, "halls", [(1, "Hall", 10, None)]),
+        employees=frame(
+            spark,
+            "employees",
+            [
+                (1, 1, "S", "T", None, "boss", b"x" * 64, "9", None),
+                (2, 1, "U", "V", None, "coach", b"x" * 64, "8", None),
+            ],
+        ),
+        members=frame(spark, "members", [member(1, "PH-1", "PP-1")]),
+        payments=frame(spark, "payments", [(1, Decimal("1.00"), when, "Cash", "Completed")]),
+        contracts=frame(
+            spark, "contracts", [(1, 1, 1, 1, 1, dt.date(2025, 1, 1), dt.date(2025, 12, 1), "Active")]
+        ),
+        training_schedule=frame(spark, "training_schedule", []),
+        equipment=frame(spark, "equipment", []),
+        visits=frame(spark, "visits", []),
+    )
+    sale = {"subscription_type_id": 1, "employee_id": 1, "amount": "10"}
+    calls = [
+        ("login", {"login": "coach"}),
+        ("register_member", {"last_name": "N", "first_name": "M", "birth_date": "1990-01-01",
+                             "phone": "PH-2", "passport_data": "PP-2", "employee_id": 1}),
+        ("create_contract", dict(sale, member_id=2)),
+        ("create_contract", dict(sale, member_id=1)),
+        ("delete_member", {"member_id": 1}),
+        ("create_contract", dict(sale, member_id=1)),
+        ("delete_employee", {"employee_id": 2}),
+        ("login", {"login": "coach"}),
+        ("set_contract_status", {"contract_id": 2, "status": "suspended"}),
+        ("set_contract_status", {"contract_id": 4, "status": "Completed"}),
+        ("create_contract", dict(sale, member_id=2)),
+    ]
+    rows = [(i + 1, when + dt.timedelta(minutes=i), m, json.dumps(p)) for i, (m, p) in enumerate(calls)]
+    t.replace("service_requests", frame(spark, "service_requests", rows))
+    result = process_service_requests(t)
+    got = {r["seq"]: (r["ok"], r["record_id"], r["reason"]) for r in result.outcomes.collect()}
+    assert got[1] == (True, 2, None)
+    assert got[2] == (True, 2, None)
+    assert got[3] == (True, 2, None)
+    assert got[4] == (True, 3, None)
+    assert got[5][0] is True
+    assert got[6] == (False, None, "member_not_found")
+    assert got[8] == (False, None, "unknown_login")
+    assert got[9][0] is True
+    assert got[10] == (False, None, "not_applied")
+    assert got[11] == (True, 4, None)
+    statuses = {r["contract_id"]: r["status"] for r in result.tables["contracts"].collect()}
+    assert statuses[2] == "Suspended" and statuses[4] == "Active"
+    deleted = {r["member_id"]: r["deleted_at"] for r in result.tables["members"].collect()}
+    assert deleted[1] == when + dt.timedelta(minutes=4) and deleted[2] is None
