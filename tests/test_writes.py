@@ -82,3 +82,31 @@ def test_member_updates(spark, base):
     assert got == want_members
     audit = changes.audit_member_updates(accepted).drop("ordinal")
     assert _rows(audit) == sorted(want_audit)
+
+
+def test_splitting_a_registration_batch_changes_nothing(spark, sf001):
+    from pyspark.sql import functions as F
+
+    t = club_tables(spark, sf001)
+    calls = t.service_requests
+    whole = _rows(intake.register_members(calls, t.members, t.employees).outcomes)
+    cut = sorted(r[0] for r in whole)[len(whole) // 2]
+    first = intake.register_members(calls.where(F.col("seq") < cut), t.members, t.employees)
+    members = t.members.unionByName(first.rows["members"])
+    second = intake.register_members(calls.where(F.col("seq") >= cut), members, t.employees)
+    assert sorted(_rows(first.outcomes) + _rows(second.outcomes)) == whole
+
+
+def test_splitting_a_sales_batch_changes_nothing(spark, sf001):
+    from pyspark.sql import functions as F
+
+    t = club_tables(spark, sf001)
+    calls = t.service_requests
+    args = (t.members, t.subscription_types, t.employees)
+    whole = _rows(intake.create_contracts(calls, *args, t.payments, t.contracts).outcomes)
+    cut = sorted(r[0] for r in whole)[len(whole) // 3]
+    first = intake.create_contracts(calls.where(F.col("seq") < cut), *args, t.payments, t.contracts)
+    payments = t.payments.unionByName(first.rows["payments"])
+    contracts = t.contracts.unionByName(first.rows["contracts"])
+    second = intake.create_contracts(calls.where(F.col("seq") >= cut), *args, payments, contracts)
+    assert sorted(_rows(first.outcomes) + _rows(second.outcomes)) == whole
