@@ -477,7 +477,7 @@ def member_presence(intervals: DataFrame) -> DataFrame:
     )
 
 
-def _hour_index(ts) -> "F.Column":
+def _first_hour_at_or_after(ts) -> Column:
     """Index of the first hour boundary at or after ``ts``."""
     micros = epoch_micros(ts)
     return F.ceil(micros / F.lit(_MICROS_PER_HOUR)).cast("bigint")
@@ -489,8 +489,8 @@ def _present_per_hour(intervals: DataFrame, first_hour: int, last_hour: int) ->
     Each interval adds +1 at its first covered hour and -1 after its last;
     the running sum over hours (one row per hour of the grid) gives the count.
     """
-    start_h = F.greatest(_hour_index("start"), F.lit(first_hour))
-    end_h = F.least(_hour_index("end"), F.lit(last_hour + 1))
+    start_h = F.greatest(_first_hour_at_or_after("start"), F.lit(first_hour))
+    end_h = F.least(_first_hour_at_or_after("end"), F.lit(last_hour + 1))
     spans = intervals.select(start_h.alias("_s"), end_h.alias("_e")).where(F.col("_s") < F.col("_e"))
     deltas = (
         spans.select(F.col("_s").alias("_h"), F.lit(1).alias("_d"))

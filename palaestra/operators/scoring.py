@@ -105,6 +105,23 @@ FEATURES = (
 )
 
 
+def prior_contract_counts(contracts: DataFrame) -> DataFrame:
+    """Per contract, how many of the member's contracts started before it.
+
+    Computed from a global rank over (member, start, id) with range
+    partitioning, so a member with many contracts is not one task.
+    """
+    ranked = global_rank(
+        contracts.select("contract_id", "member_id", "start_date"),
+        ["member_id", "start_date", "contract_id"],
+        out="_r",
+    )
+    first = ranked.groupBy("member_id").agg(F.min("_r").alias("_first"))
+    return ranked.join(first, "member_id").select(
+        "contract_id", (F.col("_r") - F.col("_first")).alias("prior_contracts")
+    )
+
+
 def contract_features(
     contracts: DataFrame,
     payments: DataFrame,
@@ -112,12 +129,16 @@ def contract_features(
     visits: DataFrame,
     training_schedule: DataFrame,
     reference_day,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Features of each contract as seen on its ``reference_day`` column.
 
     Visits and sessions are first reduced to one row per member and day,
     then joined to the member's contracts and summed over the window before
     the reference day, so the join grows with member-days, not with visits.
+    ``prior`` (from :func:`prior_contract_counts` over all contracts) gives
+    the count of earlier contracts; by default it is computed from
+    ``contracts`` itself.
     """
     base = contracts.select(
         "contract_id",
@@ -130,15 +151,8 @@ def contract_features(
     )
     plans = F.broadcast(subscription_types.select("subscription_type_id", "price"))
     paid = payments.select("payment_id", "amount")
-    ranked = global_rank(
-        contracts.select("contract_id", "member_id", "start_date"),
-        ["member_id", "start_date", "contract_id"],
-        out="_r",
-    )
-    first = ranked.groupBy("member_id").agg(F.min("_r").alias("_first"))
-    prior = ranked.join(first, "member_id").select(
-        "contract_id", (F.col("_r") - F.col("_first")).alias("prior_contracts")
-    )
+    if prior is None:
+        prior = prior_contract_counts(contracts)
     visit_days = visits.groupBy("member_id", F.to_date("check_in_time").alias("_d")).agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -214,8 +228,15 @@ def renewal_propensity(
     today = F.to_date(ts_literal(as_of))
     valid = contracts.where(F.col("end_date") >= F.col("start_date"))
     ended = valid.where(F.col("end_date") < F.date_sub(today, 30))
+    prior = prior_contract_counts(valid)
     train = contract_features(
-        ended, payments, subscription_types, visits, training_schedule, F.date_sub("end_date", 14)
+        ended,
+        payments,
+        subscription_types,
+        visits,
+        training_schedule,
+        F.date_sub("end_date", 14),
+        prior,
     ).join(renewal_labels(contracts), "contract_id")
     train = train.withColumn("label", F.col("renewed").cast("double"))
     live_ids = members.where(F.col("deleted_at").isNull()).select("member_id")
@@ -223,7 +244,7 @@ def renewal_propensity(
         is_value("status", "Active") & (F.col("start_date") <= today) & (F.col("end_date") >= today)
     ).join(live_ids, "member_id", "left_semi")
     scoring = contract_features(
-        running, payments, subscription_types, visits, training_schedule, today
+        running, payments, subscription_types, visits, training_schedule, today, prior
     )
     pipeline = Pipeline(
         stages=[
