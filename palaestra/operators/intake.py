@@ -55,11 +55,17 @@ AUDIT_COLUMNS = (
 
 @dataclass
 class WriteResult:
-    """What a bulk write produces: per-call outcomes, new rows per table, audit rows."""
+    """What a bulk write produces.
+
+    ``outcomes``: one row per call. ``rows``: new rows per table, to append.
+    ``audit``: audit rows. ``tables``: whole tables with updated rows, to
+    write to a new location.
+    """
 
     outcomes: DataFrame
     rows: dict[str, DataFrame] = field(default_factory=dict)
     audit: DataFrame | None = None
+    tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def audit_rows(
@@ -642,7 +648,7 @@ def update_equipment_status(service_requests: DataFrame, equipment: DataFrame) -
         .withColumn("status", F.coalesce("_new", "status"))
         .select(*equipment.columns)
     )
-    return WriteResult(outcomes, {"equipment": updated})
+    return WriteResult(outcomes, tables={"equipment": updated})
 
 
 def intake_outcome_summary(tables) -> DataFrame:

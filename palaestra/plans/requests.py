@@ -238,7 +238,7 @@ def process_service_requests(tables: ClubTables) -> QueueResult:
         "payments": payments,
         "contracts": _final(changed.table, tables.contracts.columns),
         "training_schedule": sessions,
-        "equipment": equipment.rows["equipment"],
+        "equipment": equipment.tables["equipment"],
     }
     return QueueResult(
         reduce(DataFrame.unionByName, outcomes),

@@ -182,7 +182,7 @@ def test_equipment_last_accepted_status_wins(spark):
         3: (False, "equipment_not_found"),
         4: (False, "invalid_status"),
     }
-    assert res.rows["equipment"].first()["status"] == "UnderRepair"
+    assert res.tables["equipment"].first()["status"] == "UnderRepair"
 
 
 def test_quality_finds_planted_faults(spark):

@@ -55,3 +55,29 @@ def test_queue_gives_one_outcome_per_request(spark, sf001):
     distinct = duckdb.sql(f"SELECT count(DISTINCT seq) FROM '{sf001}/service_requests.parquet'").fetchall()[0][0]
     assert len(seqs) == len(set(seqs)) == distinct
     assert all((r["ok"] and r["reason"] is None) or (not r["ok"] and r["reason"]) for r in rows)
+
+
+def test_write_result_appends_rows_audit_and_outcomes(spark, sf001):
+    import shutil
+
+    from palaestra.operators import intake
+    from palaestra.plans.outputs import write_result
+
+    base = tempfile.mkdtemp(prefix="palaestra-write-")
+    for table in ("members", "employees", "subscription_types", "payments", "contracts", "service_requests"):
+        shutil.copyfile(f"{sf001}/{table}.parquet", f"{base}/{table}.parquet.src")
+        os.makedirs(f"{base}/{table}.parquet")
+        os.replace(f"{base}/{table}.parquet.src", f"{base}/{table}.parquet/part-0.parquet")
+    t = club_tables(spark, base)
+    result = intake.create_contracts(
+        t.service_requests, t.members, t.subscription_types, t.employees, t.payments, t.contracts
+    )
+    accepted = result.outcomes.where("ok").count()
+    before = t.contracts.count()
+    write_result(result, base, f"{base}/outcomes.parquet")
+    after = club_tables(spark, base)
+    assert after.contracts.count() == before + accepted
+    log = spark.read.parquet(f"{base}/system_log.parquet")
+    assert log.count() == 2 * accepted
+    assert log.select("log_id").distinct().count() == 2 * accepted
+    assert spark.read.parquet(f"{base}/outcomes.parquet").count() == result.outcomes.count()

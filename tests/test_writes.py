@@ -46,7 +46,7 @@ def test_update_equipment_status(spark, base):
     res = intake.update_equipment_status(t.service_requests, t.equipment)
     want_outcomes, want_items = model.update_equipment_status(base)
     assert _rows(res.outcomes) == sorted(want_outcomes)
-    got_items = {r["equipment_id"]: r["status"] for r in res.rows["equipment"].collect()}
+    got_items = {r["equipment_id"]: r["status"] for r in res.tables["equipment"].collect()}
     assert got_items == {k: v["status"] for k, v in want_items.items()}
 
 
