@@ -441,3 +441,17 @@ def test_queue_calls_see_rows_as_of_their_own_seq(spark):
     assert statuses[2] == "Suspended" and statuses[4] == "Active"
     deleted = {r["member_id"]: r["deleted_at"] for r in result.tables["members"].collect()}
     assert deleted[1] == when + dt.timedelta(minutes=4) and deleted[2] is None
+
+
+def test_optional_filters_treat_empty_and_zero_as_absent(spark, sf001):
+    t = ClubTables(spark, sf001)
+    every = t.equipment.count()
+    assert reports.equipment_list(t.equipment, "").count() == every
+    assert reports.equipment_list(t.equipment, None).count() == every
+    in_use = reports.equipment_list(t.equipment, "INUSE  ").collect()
+    assert in_use and all(r["status"].rstrip(" ").lower() == "inuse" for r in in_use)
+    args = (t.training_schedule, t.members, t.halls, t.employees)
+    assert reports.schedule_lookup(*args, trainer_id=0).count() == reports.training_schedule_report(*args).count()
+    one_day = reports.schedule_lookup(*args, trainer_id=None, day="2025-03-12").collect()
+    times = [r["training_date_time"] for r in one_day]
+    assert times == sorted(times) and all(x.date() == dt.date(2025, 3, 12) for x in times)
