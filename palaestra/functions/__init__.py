@@ -20,6 +20,7 @@ _MICROS_PER_MINUTE = 60_000_000
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -31,6 +32,7 @@ def ts_literal(value: str | _dt.datetime) -> Column:
 
 
 def date_literal(value: str | _dt.date) -> Column:
+    """A date literal (constant-folded by the optimizer)."""
     if isinstance(value, _dt.date):
         value = value.isoformat()
     return F.lit(str(value)).cast(T.DateType())
@@ -47,6 +49,7 @@ def is_value(c: str | Column, canonical: str) -> Column:
 
 
 def is_one_of(c: str | Column, canonical: Iterable[str]) -> Column:
+    """``c`` equals one of ``canonical`` ignoring case and trailing spaces."""
     return key_text(c).isin([v.lower() for v in canonical])
 
 
@@ -107,6 +110,7 @@ def elapsed_minutes(start: str | Column, end: str | Column) -> Column:
 
 
 def elapsed_hours(start: str | Column, end: str | Column) -> Column:
+    """Exact elapsed hours, fractions included."""
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(3_600_000_000.0)
 
 
@@ -115,6 +119,7 @@ def _floor_div(x: Column, d: int) -> Column:
 
 
 def day_of(ts: str | Column) -> Column:
+    """The calendar day of a timestamp."""
     return F.to_date(col(ts))
 
 

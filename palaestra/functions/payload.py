@@ -35,10 +35,12 @@ def parse(payload: str | Column, fields: list[str], maps: tuple[str, ...] = ())
 
 
 def text(raw: Column) -> Column:
+    """A payload value trimmed of surrounding spaces."""
     return F.trim(raw)
 
 
 def as_integer(raw: Column) -> tuple[Column, Column]:
+    """An integer (optional sign, digits only), and whether a given value is not one."""
     t = F.trim(raw)
     value = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
     return value, raw.isNotNull() & value.isNull()
@@ -55,18 +57,21 @@ def as_amount(raw: Column) -> tuple[Column, Column]:
 
 
 def as_date(raw: Column) -> tuple[Column, Column]:
+    """A ``YYYY-MM-DD`` calendar date, and whether a given value is not one."""
     t = F.trim(raw)
     value = F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
     return value, raw.isNotNull() & value.isNull()
 
 
 def as_timestamp(raw: Column) -> tuple[Column, Column]:
+    """An ISO ``YYYY-MM-DDTHH:MM[:SS[.ffffff]]`` time, and whether a given value is not one."""
     t = F.trim(raw)
     value = F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast(T.TimestampNTZType()))
     return value, raw.isNotNull() & value.isNull()
 
 
 def too_long(raw: Column, limit: int) -> Column:
+    """True when the text has more than ``limit`` characters."""
     return F.coalesce(F.char_length(raw) > limit, F.lit(False))
 
 

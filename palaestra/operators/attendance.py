@@ -261,6 +261,7 @@ def pair_visits(gate_events: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def daily_attendance(visits: DataFrame) -> DataFrame:
+    """Visits, distinct members and open visits per entry day."""
     return visits.groupBy(F.to_date("check_in_time").alias("day")).agg(
         F.count(F.lit(1)).alias("visits"),
         F.countDistinct("member_id").alias("members"),
@@ -269,6 +270,7 @@ def daily_attendance(visits: DataFrame) -> DataFrame:
 
 
 def member_visit_frequency(visits: DataFrame) -> DataFrame:
+    """Visits and distinct visit days per member and calendar month."""
     return visits.groupBy("member_id", month_of("check_in_time").alias("month")).agg(
         F.count(F.lit(1)).alias("visits"),
         F.countDistinct(F.to_date("check_in_time")).alias("days"),
@@ -356,6 +358,7 @@ def visit_duration_stats(visits: DataFrame) -> DataFrame:
 def overdue_open_visits(
     visits: DataFrame, as_of: str | _dt.datetime = DEFAULT_AS_OF, hours: float = 12
 ) -> DataFrame:
+    """Open visits entered at least ``hours`` before ``as_of``, with hours open."""
     now = ts_literal(as_of)
     bound = now - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(hours) * 3600))
     return visits.where(
@@ -377,6 +380,7 @@ def top_visitors(visits: DataFrame, k: int = 10) -> DataFrame:
 
 
 def training_attendance_check(training_schedule: DataFrame, visits: DataFrame) -> DataFrame:
+    """Completed sessions whose member has no stored visit on the session's day."""
     visited = visits.select("member_id", F.to_date("check_in_time").alias("_day"))
     return (
         training_schedule.where(is_value("status", "Completed"))
@@ -392,6 +396,7 @@ def training_attendance_check(training_schedule: DataFrame, visits: DataFrame) -
 
 
 def visits_outside_contract(visits: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each visit and issue with the contract it names: missing, another member's, or outside its term."""
     c = contracts.select(
         "contract_id",
         F.col("member_id").alias("_owner"),
@@ -418,6 +423,7 @@ def visits_outside_contract(visits: DataFrame, contracts: DataFrame) -> DataFram
 def deleted_member_activity(
     members: DataFrame, visits: DataFrame, gate_events: DataFrame
 ) -> DataFrame:
+    """Entries by soft-deleted members at or after their deletion, from visits and the feed."""
     deleted = members.where(F.col("deleted_at").isNotNull()).select("member_id", "deleted_at")
     from_visits = (
         visits.join(deleted, "member_id")

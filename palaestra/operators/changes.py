@@ -30,11 +30,13 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class ChangeResult:
+    """An updated table and the audit rows the change causes."""
     table: DataFrame
     audit: DataFrame | None = None
 
 
 def target_calls(service_requests: DataFrame, method: str, key: str) -> DataFrame:
+    """Calls to ``method`` with an object payload and an integer ``key``, once per seq."""
     req = requests_of(service_requests, method)
     raw = parse("payload", [key]).getField(key)
     value, _ = as_integer(raw)
@@ -70,6 +72,7 @@ def _soft_delete(table: DataFrame, calls: DataFrame, key: str) -> tuple[DataFram
 def soft_delete_employees(
     service_requests: DataFrame, employees: DataFrame, system_employee_id: int = 1
 ) -> ChangeResult:
+    """Stamp live staff named by delete calls; log every matched call."""
     calls = target_calls(service_requests, "delete_employee", "employee_id")
     updated, matched = _soft_delete(employees, calls, "employee_id")
     names = employees.select(
@@ -88,6 +91,7 @@ def soft_delete_employees(
 
 
 def soft_delete_members(service_requests: DataFrame, members: DataFrame) -> ChangeResult:
+    """Stamp live members named by delete calls; no audit row, no cascade."""
     calls = target_calls(service_requests, "delete_member", "member_id")
     updated, _ = _soft_delete(members, calls, "member_id")
     return ChangeResult(updated)
@@ -157,6 +161,7 @@ def apply_contract_changes(
     visits: DataFrame,
     system_employee_id: int = 1,
 ) -> ChangeResult:
+    """The contracts after status changes and deletions, and one audit row per applied call."""
     applied = contract_change_calls(service_requests, contracts, visits).checkpoint(eager=True)
     removed = applied.where(F.col("operation_type") == "DELETE").select("contract_id")
     last_status = (
@@ -446,6 +451,7 @@ def apply_member_updates(service_requests: DataFrame, members: DataFrame) -> tup
 
 
 def audit_member_updates(accepted: DataFrame, system_employee_id: int = 1) -> DataFrame:
+    """One audit row per accepted update that assigns a name, phone or email."""
     watched = F.lit(False)
     for c in AUDITED_ON_UPDATE:
         watched = watched | F.col(f"_sets_{c}")

@@ -225,6 +225,12 @@ REGISTER_FIELDS = [
 def register_members(
     service_requests: DataFrame, members: DataFrame, employees: DataFrame
 ) -> WriteResult:
+    """Register members in call order: outcomes, new member rows and their audit rows.
+
+    Phones and passports compare ignoring case and trailing spaces; a call is
+    refused when a live member or an earlier accepted call holds either key
+    (decided by :func:`claim_keys`). All other checks depend on the call alone.
+    """
     req = requests_of(service_requests, "register_member")
     p = parse("payload", REGISTER_FIELDS)
     parsed = req.select("seq", "now", is_object().alias("_obj"), p.alias("p"))
@@ -365,6 +371,11 @@ def create_contracts(
     contracts: DataFrame,
     system_employee_id: int = 1,
 ) -> WriteResult:
+    """Sell plans in bulk: outcomes, new payments and contracts, and two audit rows each.
+
+    Every check depends on the call alone, so calls are judged in one pass;
+    the new contract and payment ids follow the accepted calls in seq order.
+    """
     req = requests_of(service_requests, "create_contract")
     p = parse("payload", CONTRACT_FIELDS)
     parsed = req.select("seq", "now", is_object().alias("_obj"), p.alias("p"))
@@ -494,6 +505,7 @@ def book_trainings(
     training_schedule: DataFrame,
     system_employee_id: int = 1,
 ) -> WriteResult:
+    """Book sessions in bulk: outcomes, new payments and sessions, and one audit row each."""
     req = requests_of(service_requests, "book_training")
     p = parse("payload", BOOKING_FIELDS)
     parsed = req.select("seq", "now", is_object().alias("_obj"), p.alias("p"))

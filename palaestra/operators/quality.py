@@ -82,6 +82,7 @@ def column_rules(table: str) -> list[Column]:
 
 
 def validate_columns(tables: ClubTables) -> DataFrame:
+    """Nulls in required columns and values over their length limits, one scan per table."""
     return _union([_violations(tables.table(t), t, column_rules(t)) for t in STORED_TABLES])
 
 
@@ -103,6 +104,7 @@ def _shared_values(df: DataFrame, table: str, column: str) -> DataFrame:
 
 
 def validate_unique(tables: ClubTables) -> DataFrame:
+    """Rows sharing a primary or unique key value with another row, every holder listed."""
     frames = []
     for t in STORED_TABLES:
         df = tables.table(t)
@@ -112,6 +114,7 @@ def validate_unique(tables: ClubTables) -> DataFrame:
 
 
 def validate_references(tables: ClubTables) -> DataFrame:
+    """Child rows whose non-null foreign key names no parent row."""
     frames = []
     for child, column, parent in FOREIGN_KEYS:
         parent_keys = tables.table(parent).select(F.col(primary_key(parent)).alias(column))
@@ -171,6 +174,7 @@ def check_rules(as_of: str | _dt.datetime = DEFAULT_AS_OF) -> dict[str, list[tup
 
 
 def validate_checks(tables: ClubTables, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rows failing a range, domain or cross-column rule; unknown results pass."""
     frames = []
     for table, rules in check_rules(as_of).items():
         flags = [F.when(~F.coalesce(pred, F.lit(True)), F.lit(name)) for name, pred in rules]
@@ -231,6 +235,7 @@ def delete_contract_requests(service_requests: DataFrame) -> DataFrame:
 def blocked_deletes(
     service_requests: DataFrame, contracts: DataFrame, visits: DataFrame
 ) -> DataFrame:
+    """Contract delete calls whose contract is still named by visits, with the count."""
     children = visits.groupBy("contract_id").agg(F.count(F.lit(1)).alias("children"))
     return (
         delete_contract_requests(service_requests)
@@ -243,6 +248,7 @@ def blocked_deletes(
 def payment_reconciliation(
     payments: DataFrame, contracts: DataFrame, training_schedule: DataFrame
 ) -> DataFrame:
+    """Payments named by no contract or session, or by more than one."""
     refs = (
         contracts.select("payment_id")
         .unionByName(training_schedule.select("payment_id"))

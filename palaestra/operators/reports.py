@@ -40,6 +40,7 @@ def live(df: DataFrame) -> DataFrame:
 
 
 def live_members(members: DataFrame) -> DataFrame:
+    """Members that are not soft-deleted, with their stored columns."""
     return live(members).select(
         "member_id",
         "last_name",
@@ -53,6 +54,7 @@ def live_members(members: DataFrame) -> DataFrame:
 
 
 def subscription_catalog(subscription_types: DataFrame) -> DataFrame:
+    """Every plan with its length and list price."""
     return subscription_types.select("subscription_type_id", "title", "duration_days", "price")
 
 
@@ -67,6 +69,7 @@ def equipment_list(equipment: DataFrame, status: str | None = None) -> DataFrame
 
 
 def equipment_status_summary(equipment: DataFrame) -> DataFrame:
+    """Item counts by canonical type and status, with dated items and the oldest purchase."""
     invalid = F.lit("invalid")
     return (
         equipment.select(
@@ -174,6 +177,7 @@ def eligible_contracts(
 def plan_mix(
     contracts: DataFrame, subscription_types: DataFrame, day: str | _dt.date = "2025-06-30"
 ) -> DataFrame:
+    """Running Active contracts and distinct members per plan on ``day``, plans without any included."""
     d = date_literal(day)
     running = (
         contracts.where(
@@ -200,6 +204,7 @@ def plan_mix(
 def price_deviation(
     contracts: DataFrame, subscription_types: DataFrame, payments: DataFrame
 ) -> DataFrame:
+    """Each contract's paid amount against its plan's list price."""
     plans = F.broadcast(
         subscription_types.select("subscription_type_id", F.col("price").alias("list_price"))
     )
@@ -223,6 +228,7 @@ def price_deviation(
 
 
 def sales_by_employee(contracts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Contracts sold, money taken and completed money per seller and start month."""
     p = payments.select(
         "payment_id",
         "amount",
@@ -307,6 +313,7 @@ def training_schedule_report(
     halls: DataFrame,
     employees: DataFrame,
 ) -> DataFrame:
+    """Sessions of live members with hall and trainer names, any status."""
     m = live(members).select(
         "member_id",
         name2("last_name", "first_name").alias("client_full_name"),
@@ -418,6 +425,7 @@ def daily_visits(
     day: str | _dt.date,
     as_of: str | _dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
+    """The visit log for one entry day, newest first."""
     return visits_between(visits, members, contracts, day, day, as_of)
 
 
@@ -426,6 +434,7 @@ def daily_visits(
 
 
 def completed_payments(payments: DataFrame) -> DataFrame:
+    """Payments whose status is Completed (any case, trailing spaces ignored)."""
     return payments.where(is_value("status", "Completed"))
 
 
@@ -520,6 +529,7 @@ def quarterly_revenue(payments: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(payments: DataFrame) -> DataFrame:
+    """Completed revenue and count for every month with any payment."""
     done = is_value("status", "Completed")
     return (
         payments.groupBy(month_of("payment_date").alias("month"))
@@ -536,6 +546,7 @@ def monthly_revenue(payments: DataFrame) -> DataFrame:
 
 
 def revenue_by_day_and_type(payments: DataFrame) -> DataFrame:
+    """Completed revenue and count per day and canonical payment type."""
     return (
         completed_payments(payments)
         .groupBy(

@@ -16,6 +16,7 @@ def week_start(ts) -> "F.Column":
 
 
 def trainer_workload(training_schedule: DataFrame) -> DataFrame:
+    """Sessions held, cancellations and distinct clients per trainer per Monday-started week."""
     cancelled = is_value("status", "Cancelled")
     held = F.coalesce(~cancelled, F.lit(True))
     return training_schedule.groupBy(

@@ -35,6 +35,7 @@ _DELETED_AT = "_deleted_now"
 
 @dataclass
 class QueueResult:
+    """Outcomes of every call, the tables after the queue, and all audit rows."""
     outcomes: DataFrame
     tables: dict[str, DataFrame]
     audit: DataFrame
@@ -111,6 +112,7 @@ def _final(table: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def process_service_requests(tables: ClubTables) -> QueueResult:
+    """Run the whole request queue; one outcome per distinct seq (see the module docstring)."""
     accepted, quarantined = quality.quarantine_service_requests(tables.service_requests)
     accepted = accepted.checkpoint(eager=True)
     outcomes = [
