@@ -110,3 +110,22 @@ def test_splitting_a_sales_batch_changes_nothing(spark, sf001):
     contracts = t.contracts.unionByName(first.rows["contracts"])
     second = intake.create_contracts(calls.where(F.col("seq") >= cut), *args, payments, contracts)
     assert sorted(_rows(first.outcomes) + _rows(second.outcomes)) == whole
+
+
+def test_intake_outcome_summary_counts_the_replayed_outcomes(spark, base):
+    from collections import Counter
+
+    got = {
+        (r["method"], r["reason"]): r["requests"]
+        for r in intake.intake_outcome_summary(club_tables(spark, base)).collect()
+    }
+    want = Counter()
+    for seq, ok, _, reason in model.register_members(base):
+        want[("register_member", reason or "accepted")] += 1
+    for seq, ok, _, _, reason in model.create_contracts(base):
+        want[("create_contract", reason or "accepted")] += 1
+    for seq, ok, _, _, reason in model.book_trainings(base):
+        want[("book_training", reason or "accepted")] += 1
+    for seq, ok, reason in model.update_equipment_status(base)[0]:
+        want[("set_equipment_status", reason or "accepted")] += 1
+    assert got == dict(want)
