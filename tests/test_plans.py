@@ -81,3 +81,21 @@ def test_write_result_appends_rows_audit_and_outcomes(spark, sf001):
     assert log.count() == 2 * accepted
     assert log.select("log_id").distinct().count() == 2 * accepted
     assert spark.read.parquet(f"{base}/outcomes.parquet").count() == result.outcomes.count()
+
+
+def test_seed_rows_are_the_defaults_with_keys_from_one(spark):
+    plans = {r["subscription_type_id"]: (r["title"], r["duration_days"], str(r["price"])) for r in load.seed_rows(spark, "subscription_types").collect()}
+    assert plans[1] == ("1 Month", 30, "3500.00") and plans[5] == ("Unlimited (Year)", 365, "45000.00")
+    items = load.seed_rows(spark, "equipment").collect()
+    assert len(items) == 8 and [r["status"] for r in items].count("UnderRepair") == 1
+    assert [r["equipment_id"] for r in items] == list(range(1, 9))
+
+
+def test_canonicalise_keeps_unknown_values(spark):
+    # made-up rows with enumerated text in odd spellings
+    df = spark.createDataFrame(
+        [(1, "Bike", "MACHINE ", "inuse", None, None), (2, "Cone", "gadget", "Lost", None, None)],
+        SCHEMAS["equipment"],
+    )
+    rows = {r["equipment_id"]: (r["type"], r["status"]) for r in load.canonicalise(df, "equipment").collect()}
+    assert rows == {1: ("Machine", "InUse"), 2: ("gadget", "Lost")}
