@@ -59,6 +59,33 @@ def hall_utilization(training_schedule: DataFrame, halls: DataFrame) -> DataFram
     )
 
 
+def hall_peak_hours(training_schedule: DataFrame, halls: DataFrame) -> DataFrame:
+    """Per hall and weekday (1 = Sunday), the hour of day with most sessions held.
+
+    Sessions that are not cancelled, in halls that exist; ties go to the
+    earliest hour. Two partial aggregations; halls are broadcast.
+    """
+    per_hour = (
+        _held_sessions(training_schedule)
+        .join(F.broadcast(halls.select("hall_id")), "hall_id", "left_semi")
+        .groupBy(
+            "hall_id",
+            F.dayofweek("training_date_time").alias("weekday"),
+            F.hour("training_date_time").alias("hour"),
+        )
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    best = per_hour.groupBy("hall_id", "weekday").agg(
+        F.max(F.struct("sessions", (-F.col("hour")).alias("_neg_hour"))).alias("_best")
+    )
+    return best.select(
+        "hall_id",
+        "weekday",
+        (-F.col("_best._neg_hour")).alias("hour"),
+        F.col("_best.sessions").alias("sessions"),
+    )
+
+
 def trainer_double_booked_slots(training_schedule: DataFrame) -> DataFrame:
     """Trainer time slots holding two or more sessions that are not cancelled.
 
@@ -88,5 +115,10 @@ def run_hall_utilization(spark: SparkSession, base: str) -> DataFrame:
     return hall_utilization(t.training_schedule, t.halls)
 
 
+def run_hall_peak_hours(spark: SparkSession, base: str) -> DataFrame:
+    t = club_tables(spark, base)
+    return hall_peak_hours(t.training_schedule, t.halls)
+
+
 def run_trainer_double_booked_slots(spark: SparkSession, base: str) -> DataFrame:
     return trainer_double_booked_slots(club_tables(spark, base).training_schedule)
