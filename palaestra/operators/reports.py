@@ -227,6 +227,52 @@ def price_deviation(
     )
 
 
+def payment_mix_by_plan(
+    contracts: DataFrame, subscription_types: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Per plan, payment month and payment type: the share of the plan's contract money.
+
+    Only contracts whose payment is Completed count. Each contract counts its
+    own payment, so a payment named by two contracts counts for both
+    (payment_reconciliation lists such payments). ``share`` is the type's
+    money over all completed contract money of that plan and month; null
+    when that total is zero.
+
+    The contract-payment join shuffles both sides on payment_id; the result
+    is aggregated before the per (plan, month) total, so the window runs
+    over at most plans x months x payment types rows.
+    """
+    paid = completed_payments(payments).select(
+        "payment_id",
+        "amount",
+        month_of("payment_date").alias("month"),
+        canonical("payment_type", PAYMENT_TYPES).alias("payment_type"),
+    )
+    mix = (
+        contracts.select("subscription_type_id", "payment_id")
+        .join(paid, "payment_id")
+        .groupBy("subscription_type_id", "month", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("contracts"),
+            F.sum("amount").cast(SUM_MONEY).alias("amount"),
+        )
+    )
+    total = F.sum("amount").over(Window.partitionBy("subscription_type_id", "month"))
+    shares = mix.withColumn(
+        "share", F.when(total != 0, F.col("amount").cast("double") / total.cast("double"))
+    )
+    plans = F.broadcast(subscription_types.select("subscription_type_id", "title"))
+    return shares.join(plans, "subscription_type_id", "left").select(
+        "subscription_type_id",
+        "title",
+        "month",
+        "payment_type",
+        "contracts",
+        "amount",
+        "share",
+    )
+
+
 def sales_by_employee(contracts: DataFrame, payments: DataFrame) -> DataFrame:
     """Contracts sold, money taken and completed money per seller and start month."""
     p = payments.select(
@@ -666,6 +712,11 @@ def run_price_deviation(spark: SparkSession, base: str) -> DataFrame:
     return price_deviation(t.contracts, t.subscription_types, t.payments)
 
 
+def run_payment_mix_by_plan(spark: SparkSession, base: str) -> DataFrame:
+    t = club_tables(spark, base)
+    return payment_mix_by_plan(t.contracts, t.subscription_types, t.payments)
+
+
 def run_sales_by_employee(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
     return sales_by_employee(t.contracts, t.payments)

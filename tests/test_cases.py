@@ -455,3 +455,54 @@ def test_optional_filters_treat_empty_and_zero_as_absent(spark, sf001):
     one_day = reports.schedule_lookup(*args, trainer_id=None, day="2025-03-12").collect()
     times = [r["training_date_time"] for r in one_day]
     assert times == sorted(times) and all(x.date() == dt.date(2025, 3, 12) for x in times)
+
+
+def test_payment_mix_counts_each_contract_and_skips_unpaid(spark):
+    plans = frame(
+        spark,
+        "subscription_types",
+        [(1, "Month", 30, Decimal("10.00")), (2, "Year", 365, Decimal("90.00"))],
+    )
+    jan = dt.datetime(2025, 1, 15, 9, 0)
+    feb = dt.datetime(2025, 2, 1, 0, 0)
+    payments = frame(
+        spark,
+        "payments",
+        [
+            (1, Decimal("30.00"), jan, "Cash", "Completed"),
+            (2, Decimal("10.00"), jan, "card  ", "completed "),
+            (3, Decimal("50.00"), jan, "Card", "Pending"),
+            (4, Decimal("0.00"), feb, "Online", "Completed"),
+            (5, Decimal("5.00"), feb, "Card", "Completed"),
+        ],
+    )
+    day = dt.date(2025, 1, 1)
+    contracts = frame(
+        spark,
+        "contracts",
+        [
+            # Payment 1 is named by two contracts; each counts it.
+            (10, 1, 1, 4, 1, day, day, "Active"),
+            (11, 2, 1, 4, 1, day, day, "Active"),
+            (12, 3, 1, 4, 2, day, day, "Active"),
+            (13, 4, 1, 4, 3, day, day, "Active"),
+            (14, 5, 2, 4, 4, day, day, "Active"),
+            (15, 6, 3, 4, 5, day, day, "Active"),
+        ],
+    )
+    got = {
+        (r["subscription_type_id"], r["month"], r["payment_type"]): (
+            r["title"],
+            r["contracts"],
+            r["amount"],
+            r["share"],
+        )
+        for r in reports.payment_mix_by_plan(contracts, plans, payments).collect()
+    }
+    jan1, feb1 = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    assert got == {
+        (1, jan1, "Cash"): ("Month", 2, Decimal("60.00"), pytest.approx(60 / 70)),
+        (1, jan1, "Card"): ("Month", 1, Decimal("10.00"), pytest.approx(10 / 70)),
+        (2, feb1, "Online"): ("Year", 1, Decimal("0.00"), None),
+        (3, feb1, "Card"): (None, 1, Decimal("5.00"), 1.0),
+    }
