@@ -199,9 +199,10 @@ def _compare(length: int):
     """Compare the cut-out runs of a partition; cores that are spread also report their windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         pieces = table["piece"].combine_chunks().cast(pa.large_binary())
         texts = Texts.of([]) if not len(pieces) else next(iter(chunks(pieces, 1 << 62)))
         doc, start, windows, before, same, spread = (

@@ -374,7 +374,9 @@ def sample_segmentations(
                     for place, (edges, chance, inclusion) in enumerate(ways, 1):
                         pieces = _as_bytes(lattice.piece[edges], words)
                         restored = decoder.decode(pieces) == plain
-                        rows.append((key, place, len(pieces), chance, inclusion, restored, pack_ids(pieces)))
+                        # Rounded, so that sums do not show in which order they were made.
+                        chances = round(chance, 6) + 0.0, round(inclusion, 6) + 0.0
+                        rows.append((key, place, len(pieces), *chances, restored, pack_ids(pieces)))
                 columns = list(zip(*rows))
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.bool_(), pa.binary()]
                 names = [part.split()[0] for part in _SCHEMA.split(", ")]
