@@ -29,9 +29,9 @@ from palaestra.llm.texts import PrefixHash, Texts, chunks, mix
 
 LENGTH = 400
 CORE_SHARE = 0.36
-# Runs of one core that are compared in one task; a core with more is spread and counted by hash.
-CORE_RUNS = 512
+# Runs that a task compares. A core with more than half as many is spread over tasks and counted by hash.
 TASK_RUNS = 8192
+CORE_RUNS = TASK_RUNS // 2
 _POSITION_BITS = 28
 _RUN = "doc_id long, start int, windows int, before int, core long, content long"
 _SPAN = "doc_id long, start int, stop int, hash long, same int"
