@@ -19,6 +19,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from palaestra.llm.vocabulary import SPACE, Vocabulary, vocabulary
 SAMPLES = 2
 SHARPNESS = 1.0
 SEED = 17
+# Texts that share one lattice: more of them repeat more words, but need more memory.
+GROUP_CHARACTERS = 4 << 20
 _NOTHING = 1e-12
 _SCHEMA = (
     "doc_id long, sample int, n_pieces long, log_probability double, "
@@ -61,20 +64,33 @@ class PieceTrie:
             order[i] = min(max(-score, 0), words.size)
         self.weight = -sharpness * np.log(order + 2)
         self.byte_weight = -sharpness * np.log(words.size + 2)
+        self.bytes = np.array(words.byte_ids[:128])
+        self.root = self._find(np.arange(1 << 16))
 
-    def step(self, state: np.ndarray, points: np.ndarray) -> np.ndarray:
-        key = state << 21 | points
+    def _find(self, key: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.keys, key)
         return np.where(self.keys[place] == key, self.next[place], -1)
 
+    def begin(self, points: np.ndarray) -> np.ndarray:
+        """The node of each single character, -1 if no piece starts with it."""
+        state = self.root[np.minimum(points, (1 << 16) - 1)]
+        rare = np.flatnonzero(points >= 1 << 16)
+        state[rare] = self._find(points[rare])
+        return state
+
+    def step(self, state: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The node one character further, -1 if no piece goes on that way."""
+        return self._find(state << 21 | points)
+
 
 class Lattice:
     """Every way to cut some units into pieces, with the chance of each next piece.
 
     Points of the lattice are numbered by their distance to the end of their
     unit, so that the total weight behind each can be summed level by level.
-    A character without a piece is an edge of its own, numbered from the size
-    of the vocabulary, and later becomes its bytes.
+    A character without a piece is an edge of its own: the piece of its byte or,
+    beyond ASCII, a number from the size of the vocabulary on that later becomes
+    its bytes.
     """
 
     def __init__(self, trie: PieceTrie, units: list[str]):
@@ -83,7 +99,8 @@ class Lattice:
         ends = np.repeat(np.cumsum(lengths), lengths)
         count = len(points)
         distance = ends - np.arange(count)
-        order = np.argsort(distance, kind="stable")
+        narrow = np.int16 if lengths.max(initial=0) < 1 << 15 else np.int64
+        order = np.argsort(distance.astype(narrow), kind="stable")
         number = np.empty(count + 1, np.int64)
         number[order] = np.arange(count)
         number[count] = -1
@@ -92,10 +109,10 @@ class Lattice:
         source, target, piece = ([np.empty(0, np.int64)] for _ in range(3))
         weight = [np.empty(0)]
         at = np.arange(count)
-        state = np.zeros(count, np.int64)
+        state = at
         length = 0
         while len(at):
-            state = trie.step(state, points[at + length])
+            state = trie.step(state, points[at + length]) if length else trie.begin(points)
             length += 1
             found = state >= 0
             if length == 1:
@@ -104,7 +121,7 @@ class Lattice:
                 size = 1 + (points[own] > 0x7F) + (points[own] > 0x7FF) + (points[own] > 0xFFFF)
                 source.append(own)
                 target.append(own + 1)
-                piece.append(trie.size + points[own])
+                piece.append(np.where(points[own] < 128, trie.bytes[points[own] % 128], trie.size + points[own]))
                 weight.append(size * trie.byte_weight)
             at, state = at[found], state[found]
             whole = trie.piece[state] >= 0
@@ -114,14 +131,24 @@ class Lattice:
             weight.append(trie.weight[piece[-1]])
             more = at + length < ends[at]
             at, state = at[more], state[more]
-        source, target = np.concatenate(source), np.concatenate(target)
-        target = np.where(target < ends[source], number[np.minimum(target, count)], -1)
-        source = number[source]
-        order = np.argsort(source, kind="stable")
-        self.source, self.target = source[order], target[order]
-        self.piece, weight = np.concatenate(piece)[order], np.concatenate(weight)[order]
-
-        self.first = np.searchsorted(self.source, np.arange(count + 1))
+        # Edges of a point lie together: each list has one edge for a point at most.
+        target = [np.where(to < ends[own], to, count) if count else to for own, to in zip(source, target)]
+        source = [number[s] for s in source]
+        held = np.zeros(count + 1, np.int64)
+        for own in source:
+            held[own] += 1
+        self.first = np.cumsum(held) - held
+        free = self.first.copy()
+        total = int(held.sum())
+        self.source, self.target, self.piece = (np.empty(total, np.int64) for _ in range(3))
+        weights = weight
+        weight = np.empty(total)
+        for own, to, what, much in zip(source, target, piece, weights):
+            place = free[own]
+            free[own] += 1
+            self.source[place], self.piece[place], weight[place] = own, what, much
+            self.target[place] = number[to]
+
         levels = np.searchsorted(np.sort(distance), np.arange(1, (lengths.max() if count else 0) + 2))
         behind = np.zeros(count + 1)
         for low, high in zip(levels[:-1].tolist(), levels[1:].tolist()):
@@ -361,11 +388,11 @@ def sample_segmentations(
         decoder = Decoder(words)
         for batch in batches:
             ids = iter(batch.column(0).to_pylist())
-            for group in text_groups(batch.column(1)):
+            for group in text_groups(batch.column(1), GROUP_CHARACTERS):
                 cut = [words.units(text) for text in group]
-                numbers = {unit: n for n, unit in enumerate(dict.fromkeys(u for own in cut for u in own))}
+                numbers = {unit: n for n, unit in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
                 lattice = Lattice(trie, list(numbers))
-                texts = [np.array([numbers[u] for u in own], np.int64) for own in cut]
+                texts = [np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)) for own in cut]
                 keys = [next(ids) for _ in group]
                 seeds = np.array([((key or 0) + (seed << 32)) & (2**64 - 1) for key in keys], np.uint64)
                 rows = []
