@@ -21,8 +21,16 @@ MAX_MONEY = "99999999.99"
 
 
 def is_object(payload: str | Column = "payload") -> Column:
-    """True when the payload is a well-formed JSON object."""
-    return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
+    """True when the payload is one well-formed JSON object and nothing else.
+
+    The key listing accepts single quotes and text behind the object; parsing
+    the payload as the only element of an array does not.
+    """
+    text = F.col(payload) if isinstance(payload, str) else payload
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.coalesce(
+        text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$") & F.json_object_keys(text).isNotNull() & alone, F.lit(False)
+    )
 
 
 def parse(payload: str | Column, fields: list[str], maps: tuple[str, ...] = ()) -> Column:

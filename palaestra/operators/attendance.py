@@ -33,6 +33,7 @@ from palaestra.functions import (
 )
 from palaestra.functions.intervals import merge_intervals
 from palaestra.plans.keys import assign_keys_above, global_rank
+from palaestra.plans.outputs import publish
 from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import club_tables
 
@@ -177,14 +178,12 @@ def check_out(gate_events: DataFrame, visits: DataFrame) -> tuple[DataFrame, Dat
         .groupBy("member_id")
         .agg(F.count(F.lit(1)).alias("_open"))
     )
-    closed = F.when(F.col("seq") == F.col("_first_seq"), F.coalesce("_open", F.lit(0))).otherwise(
-        F.lit(0)
-    )
+    # Joined by event, not by member, so a card with very many exits is spread.
+    closing = first.join(open_counts, "member_id").select(F.col("_first_seq").alias("seq"), "_open")
     outcomes = (
         exits.select("seq", "member_id")
-        .join(first, "member_id")
-        .join(open_counts, "member_id", "left")
-        .select("seq", "member_id", closed.cast("bigint").alias("closed"))
+        .join(closing, "seq", "left")
+        .select("seq", "member_id", F.coalesce("_open", F.lit(0)).cast("bigint").alias("closed"))
         .select(
             "seq",
             "member_id",
@@ -193,11 +192,13 @@ def check_out(gate_events: DataFrame, visits: DataFrame) -> tuple[DataFrame, Dat
             F.when(F.col("closed") == 0, F.lit("no_open_visit")).alias("reason"),
         )
     )
-    updated = (
-        visits.join(first.select("member_id", "_first_ts"), "member_id", "left")
-        .withColumn("check_out_time", F.coalesce("check_out_time", "_first_ts"))
-        .select("visit_id", "contract_id", "member_id", "check_in_time", "check_out_time")
+    columns = ("visit_id", "contract_id", "member_id", "check_in_time", "check_out_time")
+    still_open = (
+        visits.where(F.col("check_out_time").isNull())
+        .join(first.select("member_id", "_first_ts"), "member_id", "left")
+        .withColumn("check_out_time", F.col("_first_ts"))
     )
+    updated = visits.where(F.col("check_out_time").isNotNull()).select(*columns).union(still_open.select(*columns))
     return outcomes, updated
 
 
@@ -295,10 +296,6 @@ def inactive_members(
         .select("member_id")
         .distinct()
     )
-    recent = visits.where(
-        (F.col("check_in_time") >= now - F.expr("INTERVAL 30 DAYS"))
-        & (F.col("check_in_time") < now)
-    ).select("member_id")
     last = (
         visits.where(F.col("check_in_time") < now)
         .groupBy("member_id")
@@ -308,8 +305,8 @@ def inactive_members(
         members.where(F.col("deleted_at").isNull())
         .select("member_id")
         .join(running, "member_id", "left_semi")
-        .join(recent, "member_id", "left_anti")
         .join(last, "member_id", "left")
+        .where(F.coalesce(F.col("last_visit_at") < now - F.expr("INTERVAL 30 DAYS"), F.lit(True)))
     )
 
 
@@ -341,12 +338,14 @@ def visit_duration_stats(visits: DataFrame) -> DataFrame:
     )
     ranked = global_rank(lengths, ["member_id", "minutes", "visit_id"], out="_r")
     first = ranked.groupBy("member_id").agg(F.min("_r").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    pos = F.col("_r") - F.col("_first") + 1
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.ceil((F.col("_n") + 1) / 2)
+    # One or two middle ranks per member, joined by rank, so a member with very many visits is spread.
+    middle = first.select(F.explode(F.array_distinct(F.array(lo, hi))).alias("_at"), "_first").select(
+        (F.col("_first") + F.col("_at") - 1).alias("_r")
+    )
     medians = (
-        ranked.join(first, "member_id")
-        .where((pos == lo) | (pos == hi))
+        ranked.join(middle, "_r")
         .groupBy("member_id")
         .agg(F.avg("minutes").alias("median_minutes"))
     )
@@ -603,12 +602,14 @@ def peak_occupancy_by_day(
 
 def run_check_in(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return check_in(t.gate_events, t.contracts)
+    decisions = check_in(t.gate_events, t.contracts)
+    return publish(base, "check_in", decisions, {"visits": admitted_visits(decisions, t.visits)})
 
 
 def run_check_out(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return check_out(t.gate_events, t.visits)[0]
+    outcomes, visits = check_out(t.gate_events, t.visits)
+    return publish(base, "check_out", outcomes, None, {"visits": visits})
 
 
 def run_pair_visits(spark: SparkSession, base: str) -> DataFrame:

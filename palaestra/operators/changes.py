@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from palaestra.functions import canonical, is_one_of, key_text, name2
 from palaestra.functions.payload import DATE_PATTERN, as_integer, is_object, parse, requests_of
 from palaestra.operators.intake import audit_rows, present, presence
+from palaestra.plans.outputs import publish
 from palaestra.schemas import CONTRACT_STATUSES, LENGTH_LIMITS
 from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import club_tables
@@ -471,32 +472,37 @@ def audit_member_updates(accepted: DataFrame, system_employee_id: int = 1) -> Da
 
 def run_soft_delete_employees(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return soft_delete_employees(t.service_requests, t.employees).table.select(
-        "employee_id", "deleted_at"
-    )
+    result = soft_delete_employees(t.service_requests, t.employees)
+    stamps = result.table.select("employee_id", "deleted_at")
+    return publish(base, "soft_delete_employees", stamps, None, {"employees": result.table}, result.audit)
 
 
 def run_soft_delete_members(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return soft_delete_members(t.service_requests, t.members).table.select("member_id", "deleted_at")
+    table = soft_delete_members(t.service_requests, t.members).table
+    return publish(base, "soft_delete_members", table.select("member_id", "deleted_at"), None, {"members": table})
 
 
 def run_apply_contract_changes(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return apply_contract_changes(t.service_requests, t.contracts, t.visits).table
+    table = apply_contract_changes(t.service_requests, t.contracts, t.visits).table
+    return publish(base, "apply_contract_changes", table, None, {"contracts": table})
 
 
 def run_audit_contract_changes(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return apply_contract_changes(t.service_requests, t.contracts, t.visits).audit.drop("ordinal")
+    audit = apply_contract_changes(t.service_requests, t.contracts, t.visits).audit
+    return publish(base, "audit_contract_changes", audit.drop("ordinal"), audit=audit)
 
 
 def run_apply_member_updates(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return apply_member_updates(t.service_requests, t.members)[0]
+    table = apply_member_updates(t.service_requests, t.members)[0]
+    return publish(base, "apply_member_updates", table, None, {"members": table})
 
 
 def run_audit_member_updates(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
     _, accepted = apply_member_updates(t.service_requests, t.members)
-    return audit_member_updates(accepted).drop("ordinal")
+    audit = audit_member_updates(accepted)
+    return publish(base, "audit_member_updates", audit.drop("ordinal"), audit=audit)

@@ -35,6 +35,7 @@ from palaestra.functions.payload import (
     too_long,
 )
 from palaestra.plans.keys import assign_keys, current_max
+from palaestra.plans.outputs import publish
 from palaestra.schemas import EQUIPMENT_STATUSES, PAYMENT_TYPES
 from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import club_tables
@@ -692,28 +693,35 @@ def intake_outcome_summary(tables) -> DataFrame:
 # Entry points taking a folder of tables
 
 
+def _published(base: str, job: str, result: WriteResult) -> DataFrame:
+    """Write a job's new rows, tables, audit rows and outcomes; return the outcomes."""
+    return publish(base, job, result.outcomes, result.rows, result.tables, result.audit)
+
+
 def run_register_members(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return register_members(t.service_requests, t.members, t.employees).outcomes
+    return _published(base, "register_members", register_members(t.service_requests, t.members, t.employees))
 
 
 def run_create_contracts(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return create_contracts(
+    result = create_contracts(
         t.service_requests, t.members, t.subscription_types, t.employees, t.payments, t.contracts
-    ).outcomes
+    )
+    return _published(base, "create_contracts", result)
 
 
 def run_book_trainings(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return book_trainings(
+    result = book_trainings(
         t.service_requests, t.members, t.halls, t.employees, t.payments, t.training_schedule
-    ).outcomes
+    )
+    return _published(base, "book_trainings", result)
 
 
 def run_update_equipment_status(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return update_equipment_status(t.service_requests, t.equipment).outcomes
+    return _published(base, "update_equipment_status", update_equipment_status(t.service_requests, t.equipment))
 
 
 def run_intake_outcome_summary(spark: SparkSession, base: str) -> DataFrame:

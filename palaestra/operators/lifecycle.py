@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaestra.functions import date_literal, is_value, month_of
+from palaestra.functions import DEFAULT_AS_OF, date_literal, is_value, month_of, ts_literal
 from palaestra.functions.intervals import merge_intervals
 from palaestra.plans.keys import global_rank
 from palaestra.sources.tables import club_tables
@@ -80,16 +80,16 @@ def contract_renewals(contracts: DataFrame) -> DataFrame:
     )
 
 
-def plan_churn(contracts: DataFrame, subscription_types: DataFrame, last_day="2025-05-31") -> DataFrame:
+def plan_churn(contracts: DataFrame, subscription_types: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per plan and month of end date: contracts ended, renewed within 30 days, churn share.
 
-    Only contracts whose end date is on or before ``last_day`` count, so the
+    Only contracts that ended more than 30 days before ``as_of`` count, so the
     30 days after each end are observed in full. ``renewed`` is the member's
     next contract (by start date, then id) starting at most 30 days after the
     end, as in :func:`contract_renewals`.
     """
-    ended = contract_renewals(contracts).where(F.col("end_date") <= date_literal(last_day))
-    plans = F.broadcast(subscription_types.select("subscription_type_id", "title"))
+    ended = contract_renewals(contracts).where(F.date_add("end_date", 30) < F.to_date(ts_literal(as_of)))
+    plans = subscription_types.select("subscription_type_id", "title")
     return (
         ended.join(contracts.select("contract_id", "subscription_type_id"), "contract_id")
         .groupBy("subscription_type_id", month_of("end_date").alias("month"))

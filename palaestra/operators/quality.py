@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from palaestra.functions import DEFAULT_AS_OF, is_one_of, key_text, ts_literal
+from palaestra.functions.payload import is_object, parse
+from palaestra.plans.outputs import publish
 from palaestra.schemas import (
     CONTRACT_STATUSES,
     EQUIPMENT_STATUSES,
@@ -224,7 +226,7 @@ def delete_contract_requests(service_requests: DataFrame) -> DataFrame:
     return (
         service_requests.where(F.lower(F.trim("method")) == "delete_contract")
         .dropDuplicates(["seq"])
-        .where(F.json_object_keys("payload").isNotNull())
+        .where(is_object())
         .select("seq", "received_at", raw.alias("_raw"))
         .where(F.col("_raw").rlike(r"^[+-]?[0-9]+$"))
         .select("seq", "received_at", F.expr("try_cast(_raw AS BIGINT)").alias("contract_id"))
@@ -307,7 +309,7 @@ def quarantine_service_requests(service_requests: DataFrame) -> tuple[DataFrame,
     """
     once = service_requests.dropDuplicates(["seq"])
     method = F.lower(F.trim("method"))
-    reason = F.when(F.json_object_keys("payload").isNull(), F.lit("malformed_payload")).when(
+    reason = F.when(~is_object(), F.lit("malformed_payload")).when(
         F.coalesce(~method.isin(*SERVICE_METHODS), F.lit(True)), F.lit("unknown_method")
     )
     judged = once.withColumn("reason", reason)
@@ -318,11 +320,35 @@ def quarantine_service_requests(service_requests: DataFrame) -> tuple[DataFrame,
     return accepted, quarantined
 
 
+# Payload keys of each service; ``set`` is an object of columns and their new values.
+REQUEST_FIELDS = {
+    "register_member": "last_name first_name middle_name birth_date phone email passport_data employee_id",
+    "create_contract": "member_id subscription_type_id employee_id amount payment_type start_date",
+    "book_training": "member_id trainer_id hall_id training_name training_date_time amount log_employee_id",
+    "set_equipment_status": "equipment_id new_status",
+    "update_member": "member_id",
+    "delete_member": "member_id",
+    "delete_employee": "employee_id",
+    "set_contract_status": "contract_id status",
+    "delete_contract": "contract_id",
+    "login": "login",
+}
+
+
+def parsed_requests(accepted: DataFrame, method: str) -> DataFrame:
+    """Accepted calls of one service with their payload's values as text columns."""
+    maps = ("set",) if method == "update_member" else ()
+    values = parse("payload", REQUEST_FIELDS[method].split(), maps)
+    return accepted.where(F.col("method") == method).select("seq", "received_at", values.alias("v")).select(
+        "seq", "received_at", "v.*"
+    )
+
+
 def quarantine_gate_events(
     gate_events: DataFrame, members: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Split the turnstile feed into (usable, quarantined) with the first failed reason."""
-    known = members.select("member_id").distinct().withColumn("_known", F.lit(True))
+    known = members.select("member_id").withColumn("_known", F.lit(True))
     kind = F.lower(F.trim("kind"))
     judged = (
         gate_events.dropDuplicates(["seq"])
@@ -381,9 +407,13 @@ def run_duplicate_member_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_quarantine_service_requests(spark: SparkSession, base: str) -> DataFrame:
-    return quarantine_service_requests(club_tables(spark, base).service_requests)[1]
+    accepted, quarantined = quarantine_service_requests(club_tables(spark, base).service_requests)
+    services = {f"requests/{method}": parsed_requests(accepted, method) for method in SERVICE_METHODS}
+    return publish(base, "quarantine_service_requests", quarantined, services)
 
 
 def run_quarantine_gate_events(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
-    return quarantine_gate_events(t.gate_events, t.members)[1]
+    usable, quarantined = quarantine_gate_events(t.gate_events, t.members)
+    usable = usable.repartitionByRange("ts").sortWithinPartitions("ts", "seq")
+    return publish(base, "quarantine_gate_events", quarantined, {"gate_events": usable})

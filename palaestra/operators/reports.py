@@ -26,6 +26,7 @@ from palaestra.functions import (
     name3,
     ts_literal,
 )
+from palaestra.functions.payload import is_object
 from palaestra.schemas import EQUIPMENT_STATUSES, EQUIPMENT_TYPES, PAYMENT_TYPES, SUM_MONEY
 from palaestra.sources.tables import club_tables
 
@@ -615,7 +616,7 @@ def login_requests(service_requests: DataFrame) -> DataFrame:
     return (
         service_requests.where(F.lower(F.trim("method")) == "login")
         .dropDuplicates(["seq"])
-        .where(F.json_object_keys("payload").isNotNull())
+        .where(is_object())
         .select(
             "seq",
             F.from_json("payload", "login string").getField("login").alias("login"),

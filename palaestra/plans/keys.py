@@ -115,8 +115,8 @@ def append_rows(
 ) -> tuple[DataFrame, DataFrame]:
     """Append ``rows`` to ``target`` with defaults filled and new dense keys.
 
-    Columns of the table missing from ``rows`` (or null there) take the
-    table's default; "time of the write" defaults take ``written_at``. Keys
+    Columns of the table missing from ``rows`` take the table's default, while
+    a null given there stays; "time of the write" defaults take ``written_at``. Keys
     continue above the target's current maximum, in ``order``. Returns the
     new rows (with their keys) and the target with them appended; writing
     the result is left to the caller, since a Parquet table cannot be
@@ -129,11 +129,7 @@ def append_rows(
     filled = rows
     for column, default in ROW_DEFAULTS.get(table, {}).items():
         value = written_at if default is None else F.lit(default)
-        if value is None:
-            continue
-        if column in rows.columns:
-            filled = filled.withColumn(column, F.coalesce(F.col(column), value))
-        else:
+        if value is not None and column not in rows.columns:
             filled = filled.withColumn(column, value)
     for field in schema.fields:
         if field.name not in filled.columns and field.name != key:

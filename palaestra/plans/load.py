@@ -54,16 +54,14 @@ def write_table(df: DataFrame, table: str, out: str) -> None:
 def load_club_tables(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Load all twelve tables from ``base`` into ``out``; one row per table with its row count.
 
-    Every row read is written (nothing is filtered or merged), so the count
-    of the source, which Parquet answers from file metadata, is also the
-    number written.
+    The count is that of the written copy, which Parquet answers from file
+    metadata.
     """
     configure(spark)
     counts = []
     for table in SCHEMAS:
-        source = typed_scan(spark, base, table)
-        write_table(canonicalise(source, table), table, out)
-        counts.append((table, source.count()))
+        write_table(canonicalise(typed_scan(spark, base, table), table), table, out)
+        counts.append((table, spark.read.parquet(table_path(out, table)).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -11,11 +11,14 @@ retried.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaestra.plans.keys import assign_keys, current_max
 from palaestra.schemas import SCHEMAS, SYSTEM_LOG
+from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import table_path
 
 
@@ -32,17 +35,53 @@ def append_audit(audit: DataFrame, base: str) -> DataFrame:
 
     Returns the rows as written.
     """
+    keyed = _with_log_ids(audit, base)
+    keyed.write.mode("append").parquet(table_path(base, "system_log"))
+    return keyed
+
+
+def _with_log_ids(audit: DataFrame, base: str) -> DataFrame:
+    """Audit rows in the log's columns, with ids above those of the log under ``base``."""
     spark = audit.sparkSession
     path = table_path(base, "system_log")
     if _exists(spark, path):
         log = spark.read.schema(SYSTEM_LOG).parquet(path)
     else:
         log = spark.createDataFrame([], SYSTEM_LOG)
-    keyed = assign_keys(
+    return assign_keys(
         audit, ["operation_time", "seq", "ordinal"], "log_id", current_max(log, "log_id")
     ).select(*[F.col(f.name).cast(f.dataType) for f in SYSTEM_LOG.fields])
-    keyed.write.mode("append").parquet(table_path(base, "system_log"))
-    return keyed
+
+
+def publish(
+    base: str,
+    job: str,
+    returned: DataFrame,
+    new_rows: dict[str, DataFrame] | None = None,
+    tables: dict[str, DataFrame] | None = None,
+    audit: DataFrame | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Write what a job over the tables in ``base`` leads to, into a folder of its own.
+
+    ``base`` itself is never changed. The folder ``out`` is by default a new one,
+    ``runs/<job>-<id>`` under the shared checkpoint folder, and holds
+
+    * ``new/<table>.parquet``: rows to add to a table, with their new keys; audit
+      rows are in ``new/system_log.parquet``, their ids above those stored;
+    * ``tables/<table>.parquet``: whole tables with changed rows;
+    * ``result.parquet``: what the job returns, which is read back and returned.
+    """
+    spark = returned.sparkSession
+    out = out or f"{checkpoint_dir(spark).rstrip('/')}/runs/{job}-{uuid4().hex}"
+    for table, rows in (new_rows or {}).items():
+        rows.write.parquet(f"{out}/new/{table}.parquet")
+    for table, rows in (tables or {}).items():
+        rows.write.parquet(f"{out}/tables/{table}.parquet")
+    if audit is not None:
+        _with_log_ids(audit, base).write.parquet(f"{out}/new/system_log.parquet")
+    returned.write.parquet(f"{out}/result.parquet")
+    return spark.read.schema(returned.schema).parquet(f"{out}/result.parquet")
 
 
 def write_result(result, base: str, outcomes_path: str, new_base: str | None = None) -> None:

@@ -20,7 +20,7 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties:
     """(min, max) of ``key`` in the database table, read with one aggregate query."""
     query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties).first()
-    return row["lo"], row["hi"]
+    return row[0], row[1]
 
 
 def read_table(
