@@ -56,7 +56,7 @@ class PieceTrie:
                     steps[nodes[piece[: end - 1]] << 21 | ord(piece[end - 1])] = nodes[piece[:end]]
         self.keys = np.array([*sorted(steps), 2**62], np.int64)
         self.next = np.array([*(steps[k] for k in self.keys[:-1].tolist()), -1], np.int64)
-        self.piece = np.full(len(nodes), -1, np.int64)
+        self.piece = np.full(len(nodes), -1, np.int32)
         for piece, i in words.ids.items():
             self.piece[nodes[piece]] = i
         order = np.full(words.size, words.size, float)
@@ -66,6 +66,10 @@ class PieceTrie:
         self.byte_weight = -sharpness * np.log(words.size + 2)
         self.bytes = np.array(words.byte_ids[:128])
         self.root = self._find(np.arange(1 << 16))
+        # Steps by ASCII characters, the most common ones, need no search.
+        common = np.flatnonzero((self.keys[:-1] & ((1 << 21) - 1)) < 128)
+        self.ascii = np.full(len(nodes) << 7, -1, np.int32)
+        self.ascii[(self.keys[common] >> 21 << 7) | (self.keys[common] & 127)] = self.next[common]
 
     def _find(self, key: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.keys, key)
@@ -80,7 +84,10 @@ class PieceTrie:
 
     def step(self, state: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The node one character further, -1 if no piece goes on that way."""
-        return self._find(state << 21 | points)
+        rare = np.flatnonzero(points >= 128)
+        after = self.ascii[state << 7 | points & 127]
+        after[rare] = self._find(state[rare].astype(np.int64) << 21 | points[rare])
+        return after
 
 
 class Lattice:
@@ -101,7 +108,7 @@ class Lattice:
         distance = ends - np.arange(count)
         narrow = np.int16 if lengths.max(initial=0) < 1 << 15 else np.int64
         order = np.argsort(distance.astype(narrow), kind="stable")
-        number = np.empty(count + 1, np.int64)
+        number = np.empty(count + 1, np.int32)
         number[order] = np.arange(count)
         number[count] = -1
         self.start = number[np.cumsum(lengths) - lengths]
@@ -140,7 +147,7 @@ class Lattice:
         self.first = np.cumsum(held) - held
         free = self.first.copy()
         total = int(held.sum())
-        self.source, self.target, self.piece = (np.empty(total, np.int64) for _ in range(3))
+        self.source, self.target, self.piece = (np.empty(total, np.int32) for _ in range(3))
         weights = weight
         weight = np.empty(total)
         for own, to, what, much in zip(source, target, piece, weights):
@@ -149,7 +156,7 @@ class Lattice:
             self.source[place], self.piece[place], weight[place] = own, what, much
             self.target[place] = number[to]
 
-        levels = np.searchsorted(np.sort(distance), np.arange(1, (lengths.max() if count else 0) + 2))
+        levels = np.cumsum(np.bincount(distance, minlength=1))
         behind = np.zeros(count + 1)
         for low, high in zip(levels[:-1].tolist(), levels[1:].tolist()):
             edges = slice(self.first[low], self.first[high])
