@@ -292,7 +292,7 @@ def member_update_calls(service_requests: DataFrame, members: DataFrame) -> Data
     )
 
 
-def decide_member_updates(calls: DataFrame, members: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def decide_member_updates(calls: DataFrame, members: DataFrame) -> DataFrame:
     """Accepted update calls (``seq``), applying the uniqueness rule in call order.
 
     Calls that assign neither phone nor passport need no other call and are
@@ -337,10 +337,7 @@ def decide_member_updates(calls: DataFrame, members: DataFrame, max_rounds: int
     )
     state = involved.checkpoint(eager=True)
     accepted = [plain]
-    for round_no in range(max_rounds):
-        if pending.isEmpty():
-            log.info("member updates decided in %d rounds", round_no)
-            break
+    while not pending.isEmpty():
         with_state = pending.join(state, "member_id", "left")
         slots = (
             with_state.where(F.col("_new_phone").isNotNull()).select("seq", F.concat(F.lit("mp:"), F.col("member_id").cast("string")).alias("_slot"))
@@ -422,8 +419,7 @@ def decide_member_updates(calls: DataFrame, members: DataFrame, max_rounds: int
             .checkpoint(eager=True)
         )
         pending = pending.join(judged.select("seq"), "seq", "left_anti").checkpoint(eager=True)
-    else:
-        raise RuntimeError("member updates did not resolve within the round limit")
+    log.info("member updates decided in %d rounds", len(accepted) - 1)
     out = accepted[0]
     for part in accepted[1:]:
         out = out.unionByName(part)

@@ -162,15 +162,16 @@ def _ids(df: DataFrame, column: str, alias: str) -> DataFrame:
 # Registration: two unique keys claimed in call order
 
 
-def claim_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def claim_keys(candidates: DataFrame) -> DataFrame:
     """Calls accepted when each call, in ``seq`` order, claims keys ``k1`` and ``k2``.
 
     A call is accepted iff no earlier accepted call holds either of its keys;
     rejected calls claim nothing. Calls whose keys no other call shares are
     accepted at once. The rest go through rounds: accept every call that is
     the earliest remaining call on both its keys, then drop the remaining
-    calls that share a key with one accepted. Each round is checkpointed;
-    the number of rounds is the longest chain of key conflicts.
+    calls that share a key with one accepted. Each round is checkpointed
+    and settles the earliest remaining call at least; the number of rounds is
+    the longest chain of key conflicts.
     Returns the accepted ``seq`` values.
     """
     checkpoint_dir(candidates.sparkSession)
@@ -184,10 +185,7 @@ def claim_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         .checkpoint(eager=True)
     )
     accepted = [free]
-    for round_no in range(max_rounds):
-        if pending.isEmpty():
-            log.info("key claims decided in %d rounds", round_no)
-            break
+    while not pending.isEmpty():
         earliest_on_first = pending.groupBy("k1").agg(F.min("seq").alias("_m1"))
         earliest_on_second = pending.groupBy("k2").agg(F.min("seq").alias("_m2"))
         winners = (
@@ -203,8 +201,7 @@ def claim_keys(candidates: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             .join(winners.select("k2"), "k2", "left_anti")
             .checkpoint(eager=True)
         )
-    else:
-        raise RuntimeError("key conflicts did not resolve within the round limit")
+    log.info("key claims decided in %d rounds", len(accepted) - 1)
     out = accepted[0]
     for part in accepted[1:]:
         out = out.unionByName(part)
@@ -406,10 +403,8 @@ def create_contracts(
         bad.alias("_bad"),
     )
     live_members = presence(members, "member_id", "member_id", live_only=True)
-    plans = F.broadcast(
-        subscription_types.select("subscription_type_id", "duration_days").dropDuplicates(
-            ["subscription_type_id"]
-        )
+    plans = subscription_types.select("subscription_type_id", "duration_days").dropDuplicates(
+        ["subscription_type_id"]
     )
     typed = F.coalesce(F.col("_raw_type"), F.lit("Cash"))
     end = F.date_add("start_date", F.col("duration_days"))
@@ -542,7 +537,7 @@ def book_trainings(
     staff = employees.select("employee_id").distinct()
     judged = (
         calls.join(live_members, "member_id", "left")
-        .join(F.broadcast(_ids(halls, "hall_id", "hall_id")), "hall_id", "left")
+        .join(_ids(halls, "hall_id", "hall_id"), "hall_id", "left")
         .join(
             staff.select(F.col("employee_id").alias("trainer_id"), F.lit(True).alias("_trainer_found")),
             "trainer_id",

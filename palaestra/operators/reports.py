@@ -1,9 +1,9 @@
 """Reports over the stored club tables.
 
-Each report is a lazy DataFrame built from joins to primary keys. Fixed-size
-tables (plans, halls, positions) are broadcast; everything else is joined by
-shuffle so the plan holds at any table size, with AQE splitting skewed keys
-such as the shared guest pass.
+Each report is a lazy DataFrame built from joins to primary keys. Spark
+broadcasts small tables (plans, halls, positions) by their size and joins the
+others by shuffle, so the plan holds at any table size, with AQE splitting
+skewed keys such as the shared guest pass.
 """
 
 from __future__ import annotations
@@ -118,10 +118,8 @@ def active_contracts(
         name3("last_name", "first_name", "middle_name").alias("client_full_name"),
         F.col("phone").alias("client_phone"),
     )
-    plans = F.broadcast(
-        subscription_types.select(
-            "subscription_type_id", F.col("title").alias("subscription_type")
-        )
+    plans = subscription_types.select(
+        "subscription_type_id", F.col("title").alias("subscription_type")
     )
     p = payments.select("payment_id", "amount")
     e = employees.select(
@@ -206,9 +204,7 @@ def price_deviation(
     contracts: DataFrame, subscription_types: DataFrame, payments: DataFrame
 ) -> DataFrame:
     """Each contract's paid amount against its plan's list price."""
-    plans = F.broadcast(
-        subscription_types.select("subscription_type_id", F.col("price").alias("list_price"))
-    )
+    plans = subscription_types.select("subscription_type_id", F.col("price").alias("list_price"))
     discount = (F.col("list_price") - F.col("amount")).cast(T.DecimalType(11, 2))
     return (
         contracts.select("contract_id", "subscription_type_id", "payment_id")
@@ -262,7 +258,7 @@ def payment_mix_by_plan(
     shares = mix.withColumn(
         "share", F.when(total != 0, F.col("amount").cast("double") / total.cast("double"))
     )
-    plans = F.broadcast(subscription_types.select("subscription_type_id", "title"))
+    plans = subscription_types.select("subscription_type_id", "title")
     return shares.join(plans, "subscription_type_id", "left").select(
         "subscription_type_id",
         "title",
@@ -366,7 +362,7 @@ def training_schedule_report(
         name2("last_name", "first_name").alias("client_full_name"),
         F.col("phone").alias("client_phone"),
     )
-    h = F.broadcast(halls.select("hall_id", F.col("title").alias("hall")))
+    h = halls.select("hall_id", F.col("title").alias("hall"))
     e = employees.select(
         "employee_id", name2("last_name", "first_name").alias("trainer_full_name")
     )
@@ -645,9 +641,7 @@ def staff_access(
         name2("first_name", "last_name").alias("name"),
         (F.octet_length("password_hash") == 64).alias("credential_well_formed"),
     )
-    pos = F.broadcast(
-        positions.select("position_id", "access_level", F.col("title").alias("position"))
-    )
+    pos = positions.select("position_id", "access_level", F.col("title").alias("position"))
     return (
         logins.where(F.col("login").isNotNull())
         .withColumn("_login_key", key_text("login"))

@@ -149,7 +149,7 @@ def contract_features(
         "subscription_type_id",
         reference_day.alias("ref_day"),
     )
-    plans = F.broadcast(subscription_types.select("subscription_type_id", "price"))
+    plans = subscription_types.select("subscription_type_id", "price")
     paid = payments.select("payment_id", "amount")
     if prior is None:
         prior = prior_contract_counts(contracts)

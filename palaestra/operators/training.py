@@ -35,10 +35,10 @@ def _held_sessions(training_schedule: DataFrame) -> DataFrame:
 def hall_utilization(training_schedule: DataFrame, halls: DataFrame) -> DataFrame:
     """Per hall and day: sessions, the busiest exact slot, and whether it overflowed.
 
-    Two partial aggregations (per slot, then per day); halls are a fixed
-    small table and are broadcast.
+    Two partial aggregations (per slot, then per day); halls are a
+    small table, which Spark broadcasts by its size.
     """
-    h = F.broadcast(halls.select("hall_id", "capacity"))
+    h = halls.select("hall_id", "capacity")
     slots = (
         _held_sessions(training_schedule)
         .join(h.select("hall_id"), "hall_id", "left_semi")
@@ -63,11 +63,11 @@ def hall_peak_hours(training_schedule: DataFrame, halls: DataFrame) -> DataFrame
     """Per hall and weekday (1 = Sunday), the hour of day with most sessions held.
 
     Sessions that are not cancelled, in halls that exist; ties go to the
-    earliest hour. Two partial aggregations; halls are broadcast.
+    earliest hour. Two partial aggregations; halls are a small table.
     """
     per_hour = (
         _held_sessions(training_schedule)
-        .join(F.broadcast(halls.select("hall_id")), "hall_id", "left_semi")
+        .join(halls.select("hall_id"), "hall_id", "left_semi")
         .groupBy(
             "hall_id",
             F.dayofweek("training_date_time").alias("weekday"),
