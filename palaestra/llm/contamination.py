@@ -1,9 +1,11 @@
 """Texts that hold questions of a benchmark, also with other numbers, names or units.
 
 Texts and questions are reduced to templates: a number, a name (a capitalised
-word inside a sentence) or a unit behind a number becomes a placeholder of its
-kind. Windows of templates are joined by hash. Where most of a question's windows
-follow each other in a text, the values behind the placeholders are compared: a
+word) or a unit behind a number becomes a placeholder of its kind. At the start
+of a sentence any word is capitalised, so there only words that are no common ones
+pass for names, and questions are also searched with these words as they are.
+Windows of templates are joined by hash. Where most of a question's windows stand
+near each other in a text, the values behind the placeholders are compared: a
 re-parameterised question puts the same new value wherever the old one stood.
 
 All of this is built from SQL functions.
@@ -26,26 +28,41 @@ UNITS = (
     "minutes h hour hours day days week weeks month months year years meter meters metre metres kilometer "
     "kilometers kilometre kilometres percent degree degrees dollar dollars cent cents euro euros"
 ).split()
+# Words that are no names where they start a sentence.
+COMMON = (
+    "a about after all also although an and another any are as at because before both but by can could did do does "
+    "during each either every few for from had has have he her here his how i if in is it its many most much my "
+    "neither no not now of on once one only or our she should since so some such than that the their then there these "
+    "they this those though through to under until was we were what when where whether which while who whom whose why "
+    "with without would yet you your"
+).split()
+_JOINT = "[ '’-]"
 _TOKEN = r"\d+(?:[.,]\d+)*|\p{L}[\p{L}\p{M}]*|[.!?]+"
 
 
-def _templates(rows: DataFrame) -> DataFrame:
-    """Add ``raw`` (numbers, words and sentence ends of ``text``) and their ``template``."""
+def _tokens(rows: DataFrame) -> DataFrame:
+    """Put ``raw`` (numbers, names, words and sentence ends) in the place of ``text``."""
+    raw = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), F.lit(0))
+    return rows.withColumn("raw", raw).drop("text")
+
+
+def _template(names_at_starts: bool = True) -> Column:
+    """The template of ``raw``, with or without names where sentences start."""
 
     def placeholder(token: Column, place: Column) -> Column:
         before = F.get("raw", place - 1)
         lower = F.lower(token)
+        inside = before >= ":"
         # Among tokens, marks and digits sort before ":" and letters behind it.
         return (
             F.when(token < "0", ".")
             .when(token < ":", "#number")
             .when((before >= "0") & (before < ":") & lower.isin(UNITS), "#unit")
-            .when((before >= ":") & (token != lower), "#name")
+            .when((token != lower) & (inside | ~lower.isin(COMMON) if names_at_starts else inside), "#name")
             .otherwise(lower)
         )
 
-    rows = rows.withColumn("raw", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), F.lit(0)))
-    return rows.drop("text").withColumn("template", F.transform("raw", placeholder))
+    return F.transform("raw", placeholder)
 
 
 def _windows(template: str) -> Column:
@@ -55,6 +72,28 @@ def _windows(template: str) -> Column:
     return F.when(F.size(template) >= WINDOW, hashes)
 
 
+def _readings(items: DataFrame) -> DataFrame:
+    """Each window of the questions with the hashes under which texts may hold it.
+
+    A word that starts a sentence in the question may stand inside one in the
+    text, and the first word of a window may start a sentence there.
+    """
+    plain = F.size(F.filter(F.slice("literal", F.col("place") + 1, WINDOW), lambda t: ~t.startswith("#") & (t != ".")))
+    places = F.when(F.size("raw") >= WINDOW, F.sequence(F.lit(0), F.size("raw") - WINDOW))
+    rows = items.withColumn("literal", _template(names_at_starts=False)).withColumn("place", F.explode(places))
+    rows = rows.where(plain >= WINDOW // 2)
+    hashes = []
+    for template in ("template", "literal"):
+        window = F.slice(template, F.col("place") + 1, WINDOW)
+        first = F.get(window, F.lit(0))
+        may_start = (first >= ":") & ~first.isin(COMMON)
+        hashes += [
+            F.xxhash64(window),
+            F.xxhash64(F.when(may_start, F.concat(F.array(F.lit("#name")), F.slice(window, 2, WINDOW))).otherwise(window)),
+        ]
+    return rows.select("item_id", "place", F.explode(F.array_distinct(F.array(*hashes))).alias("window"))
+
+
 def _small(rows: DataFrame) -> DataFrame:
     """Have a stored table sent to every task if a count shows that it is small."""
     return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
@@ -83,32 +122,42 @@ def find_contamination(
     scratch = Scratch(documents.sparkSession, "contamination")
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     rows = rows.where("doc_id is not null")
-    items = _templates(benchmark.select("item_id", "text").where("item_id is not null").distinct())
-    plain = F.size(F.filter(F.slice("template", F.col("place") + 1, WINDOW), lambda t: ~t.startswith("#") & (t != ".")))
-    windows = items.select("item_id", "template", F.posexplode(_windows("template")).alias("place", "window"))
-    windows = scratch.keep(windows.where(plain >= WINDOW // 2).select("item_id", "place", "window"))
-    totals = windows.groupBy("item_id").agg(F.count("*").alias("windows"))
-
-    asked = _templates(rows).select("doc_id", F.posexplode(_windows("template")).alias("at", "window"))
-    aligned = asked.join(_small(windows), "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
-    aligned = aligned.agg(F.countDistinct("place").alias("found")).join(totals, "item_id")
-    aligned = aligned.withColumn("coverage", F.col("found") / F.col("windows")).where(F.col("coverage") >= coverage)
-    aligned = scratch.keep(aligned.select("doc_id", "item_id", "shift", "coverage"))
+    items = _tokens(benchmark.select("item_id", "text").where("item_id is not null").distinct())
+    items = items.withColumn("template", _template())
+    windows = scratch.keep(_readings(items))
+    totals = windows.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+
+    asked = _tokens(rows).withColumn("template", _template())
+    asked = asked.select("doc_id", F.posexplode(_windows("template")).alias("at", "window"))
+    runs = asked.join(_small(windows), "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
+    runs = runs.agg(F.collect_set("place").alias("places")).join(totals, "item_id")
+    near = runs.withColumn("coverage", F.size("places") / F.col("windows")).where(F.col("coverage") >= coverage)
+    near = near.withColumn("runs", F.array(F.struct("shift", "places")))
+    near = scratch.keep(near.select("doc_id", "item_id", "coverage", "runs"))
 
     item = items.select("item_id", F.col("raw").alias("asked"), F.col("template").alias("asked_template"))
-    pairs = _templates(rows.join(_small(aligned), "doc_id")).join(item, "item_id")
-    places = F.filter(
-        F.sequence(F.lit(0), F.size("asked") - 1),
-        lambda i: F.get("asked_template", i).startswith("#")
-        & F.coalesce(F.get("template", F.greatest(i + F.col("shift"), F.lit(0))) == F.get("asked_template", i), F.lit(False)),
-    )
-    values = F.transform(
-        places, lambda i: F.struct(F.get("asked", i).alias("old"), F.get("raw", i + F.col("shift")).alias("new"))
-    )
+    pairs = _tokens(rows.join(_small(near), "doc_id")).join(item, "item_id")
+
+    def value(i: Column) -> Column:
+        """What stands at a place of the question and, by the longest run over it, in the text."""
+        over = F.filter("runs", lambda run: F.exists(run["places"], lambda p: (p <= i) & (i < p + WINDOW)))
+        words = lambda token: F.split(F.lower(token), _JOINT)
+        starts = F.coalesce(F.get("asked", i - 1) < ":", F.lit(True)) & (F.get("asked", i) >= ":")
+        new = F.get("raw", i + F.get(over, F.lit(0))["shift"])
+        return F.struct(words(F.get("asked", i)).alias("old"), words(new).alias("new"), starts.alias("starts"))
+
+    places = F.filter(F.sequence(F.lit(0), F.size("asked") - 1), lambda i: F.get("asked_template", i).startswith("#"))
+    values = F.filter(F.transform(places, value), lambda v: v["new"].isNotNull())
     pairs = pairs.select("doc_id", "item_id", "coverage", F.array_distinct(values).alias("values"))
-    consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["old"])))
-    changed = F.size(F.filter("values", lambda v: v["old"] != v["new"])).alias("changed_values")
-    found = pairs.where(consistent).select("doc_id", "item_id", "coverage", changed)
+    differs = lambda v: F.size(F.array_except(v["old"], v["new"])) > 0
+    # A word that starts a sentence may be no name: left as it is, it says nothing about the others.
+    telling = F.filter("values", lambda v: differs(v) | ~v["starts"])
+    clash = F.exists(
+        telling,
+        lambda v: F.exists(telling, lambda w: (v["old"] == w["old"]) & ~F.arrays_overlap(v["new"], w["new"])),
+    )
+    changed = F.size(F.array_distinct(F.transform(F.filter("values", differs), lambda v: v["old"]))).alias("changed_values")
+    found = pairs.where(~clash).select("doc_id", "item_id", "coverage", changed)
     return found.groupBy("doc_id", "item_id").agg(
         F.max("coverage").alias("coverage"), F.min("changed_values").alias("changed_values")
     )

@@ -105,3 +105,30 @@ def test_questions_are_found_with_other_values(spark):
     assert got == {(1, 7): 0, (2, 7): 5}
     assert find_contamination(rows.limit(0), items).count() == 0
     assert find_contamination(rows, items.limit(0)).count() == 0
+
+
+# Made-up questions about made-up people.
+@pytest.mark.parametrize(
+    "question, text, changed",
+    [
+        (
+            "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have?",
+            "Anna has 8 apples. Anna buys 6 more apples. How many apples does Anna have?",
+            3,
+        ),
+        (
+            "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have?",
+            "Anna has 8 apples. Bob buys 6 more apples. How many apples does Mary have?",
+            None,
+        ),
+        (
+            "Calculate the area of a garden that is wide and long.",
+            "please calculate the area of a garden that is wide and long.",
+            0,
+        ),
+    ],
+)
+def test_questions_are_found_with_names_at_starts(spark, question, text, changed):
+    rows = spark.createDataFrame([(1, f"Some words. {text} More words.")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert [r.changed_values for r in find_contamination(rows, items).collect()] == ([] if changed is None else [changed])
