@@ -1,7 +1,7 @@
 """Texts that hold questions of a benchmark, also with other numbers, names or units.
 
-Texts and questions are reduced to templates: a number, a name (a capitalised
-word) or a unit behind a number becomes a placeholder of its kind. At the start
+Texts and questions are reduced to templates: a number, a name (capitalised words
+in a row) or a unit behind a number becomes a placeholder of its kind. At the start
 of a sentence any word is capitalised, so there only words that are no common ones
 pass for names, and questions are also searched with these words as they are.
 Windows of templates are joined by hash. Where most of a question's windows stand
@@ -36,8 +36,14 @@ COMMON = (
     "they this those though through to under until was we were what when where whether which while who whom whose why "
     "with without would yet you your"
 ).split()
+_NAME = rf"(?=\p{{Lu}})(?!(?:{'|'.join(w.capitalize() for w in COMMON)})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]*+"
 _JOINT = "[ '’-]"
-_TOKEN = r"\d+(?:[.,]\d+)*|\p{L}[\p{L}\p{M}]*|[.!?]+"
+# The possessive repetition keeps long rows of capitalised words off the stack.
+# Words in lower case come first, as most tokens are such.
+_TOKEN = (
+    r"\p{Ll}[\p{L}\p{M}]*+|\d+(?:[.,]\d+)*|"
+    rf"{_NAME}(?:{_JOINT}{_NAME})*+|\p{{L}}[\p{{L}}\p{{M}}]*+|[.!?]+"
+)
 
 
 def _tokens(rows: DataFrame) -> DataFrame:
@@ -109,8 +115,9 @@ def find_contamination(
     """Find the benchmark questions that each whole text holds.
 
     ``benchmark`` has ``item_id`` and ``text``. A question is found where at
-    least ``coverage`` of its windows of eight tokens stand in a text at the same
-    distances, and its values are replaced consistently. Only windows with at
+    least ``coverage`` of its windows of eight tokens stand near each other in a
+    text, also with words added or left out between them, and its values are
+    replaced consistently. Only windows with at
     least four plain words count; a question without any cannot be told from
     other texts and is not searched.
 
@@ -126,13 +133,18 @@ def find_contamination(
     items = items.withColumn("template", _template())
     windows = scratch.keep(_readings(items))
     totals = windows.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    totals = totals.join(items.select("item_id", F.size("raw").alias("reach")), "item_id")
 
     asked = _tokens(rows).withColumn("template", _template())
     asked = asked.select("doc_id", F.posexplode(_windows("template")).alias("at", "window"))
     runs = asked.join(_small(windows), "window").groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("shift"))
     runs = runs.agg(F.collect_set("place").alias("places")).join(totals, "item_id")
-    near = runs.withColumn("coverage", F.size("places") / F.col("windows")).where(F.col("coverage") >= coverage)
-    near = near.withColumn("runs", F.array(F.struct("shift", "places")))
+    # Distances up to a question's length apart share at least one of these overlapping ranges.
+    span = F.floor(F.col("shift") / F.col("reach"))
+    near = runs.withColumn("span", F.explode(F.array(span, span + 1))).groupBy("doc_id", "item_id", "windows", "span")
+    near = near.agg(F.sort_array(F.collect_list(F.struct(F.size("places").alias("found"), "shift", "places")), False).alias("runs"))
+    found = F.size(F.array_distinct(F.flatten("runs.places")))
+    near = near.withColumn("coverage", found / F.col("windows")).where(F.col("coverage") >= coverage)
     near = scratch.keep(near.select("doc_id", "item_id", "coverage", "runs"))
 
     item = items.select("item_id", F.col("raw").alias("asked"), F.col("template").alias("asked_template"))

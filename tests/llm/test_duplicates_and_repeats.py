@@ -126,9 +126,19 @@ def test_questions_are_found_with_other_values(spark):
             "please calculate the area of a garden that is wide and long.",
             0,
         ),
+        (
+            "A train leaves Paris at noon and reaches the coast after five hours of travel.",
+            "A train leaves New York at noon and reaches the coast after five hours of travel.",
+            1,
+        ),
+        (
+            "A slow train leaves the old station at noon and reaches the small town on the coast after five hours of quiet travel.",
+            "A slow train leaves the old station at noon and reaches the very small town on the coast after five hours of quiet travel.",
+            0,
+        ),
     ],
 )
-def test_questions_are_found_with_names_at_starts(spark, question, text, changed):
+def test_questions_are_found_with_names_at_starts_and_words_added(spark, question, text, changed):
     rows = spark.createDataFrame([(1, f"Some words. {text} More words.")], "doc_id long, text string")
     items = spark.createDataFrame([(7, question)], "item_id long, text string")
     assert [r.changed_values for r in find_contamination(rows, items).collect()] == ([] if changed is None else [changed])
