@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The host of a URL as it is found in pages: with characters that no strict parser
+# takes, or without a scheme. User names and ports are left out; addresses of other
+# kinds, such as "mailto:", have no host.
+_SCHEME = "[a-z][a-z0-9+.-]*:"
+_HOST = (
+    rf"(?i)^\s*(?:https?:[/\\]*|(?:{_SCHEME})?//|(?!{_SCHEME}(?!\d)))"
+    r"(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^/?#:\\\s]*)"
+)
+
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Turn dated list entries into the intervals during which they hold.
@@ -62,7 +71,7 @@ def check_captures(
     pages = captures.select(
         F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(time_column).alias("fetched_at")
     ).distinct()
-    pages = pages.withColumn("host", _plain_host(F.try_parse_url("url", F.lit("HOST"))))
+    pages = pages.withColumn("host", F.nullif(_plain_host(F.regexp_extract("url", _HOST, 1)), F.lit("")))
     labels = F.split("host", r"\.")
     above = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")

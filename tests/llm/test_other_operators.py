@@ -128,6 +128,32 @@ def test_captures_meet_the_entries_of_their_day(spark):
     assert {r.allowed for r in check_captures(rows, changes.limit(0)).collect()} == {True}
 
 
+def test_hosts_are_read_from_urls_that_are_not_well_formed(spark):
+    changes = spark.createDataFrame(
+        [("spam", "bad.example", date(2024, 1, 10), True)], "list_name string, domain string, changed_on date, listed boolean"
+    )
+    hosts = {
+        "http://bad.example/a|b": "bad.example",
+        "http://bad.example/?q={x}[0]": "bad.example",
+        "https://bad.example/two words": "bad.example",
+        "http://my_shop.bad.example/": "my_shop.bad.example",
+        "BAD.example/path": "bad.example",
+        "bad.example:8080/path": "bad.example",
+        "//bad.example?q": "bad.example",
+        "http://good.example@bad.example:80/": "bad.example",
+        "http://good.example/?u=http://bad.example/": "good.example",
+        "http://good.example/@bad.example": "good.example",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "mailto:someone@bad.example": None,
+        "/bad.example": None,
+        "": None,
+    }
+    rows = [(i, url, datetime(2024, 5, 1)) for i, url in enumerate(hosts)]
+    got = check_captures(spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp"), changes).collect()
+    assert {r.url: r.host for r in got} == hosts
+    assert {r.url: r.allowed for r in got} == {u: not (h or "").endswith("bad.example") for u, h in hosts.items()}
+
+
 @pytest.mark.parametrize("scale", [1.0, 3e4])
 def test_nearest_equal_brute_force(spark, scale):
     noise = np.random.default_rng(3)
