@@ -19,6 +19,24 @@ from palaestra.llm.toxicity import train_toxicity, without_toxic
 
 # A passage of 50 words is hardly ever shorter.
 PASSAGE_BYTES = 250
+KEY = "row_key"
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Reduce repeated rows to one and give each row a key of its own.
+
+    The key is the id. Rows without an id, and different rows with the same id,
+    have a hash of all their columns, above any usual id.
+    """
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    if counts.where("doc_id is null or rows > 1").isEmpty():
+        return docs.withColumn(KEY, F.col("doc_id"))
+    repeated = counts.where("doc_id is not null and rows > 1").select("doc_id")
+    single = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    others = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
+    content = F.xxhash64(F.to_json(F.struct(*docs.columns)))
+    hashed = F.shiftrightunsigned(content, 2) + F.lit(1 << 62)
+    return single.withColumn(KEY, F.col("doc_id")).unionByName(others.distinct().withColumn(KEY, hashed))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,20 +46,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keyed = with_keys(docs)
+    kept = near_duplicates(keyed, id_column=KEY).where("kept").select(F.col("doc_id").alias(KEY))
+    return keyed.join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts."""
-    left = remove_repeats(docs, PASSAGE_BYTES, with_text=True).select("doc_id", F.col("kept_text").alias("text"))
-    cut = docs.drop("text").join(left, "doc_id")
+    keyed = with_keys(docs)
+    left = remove_repeats(keyed, PASSAGE_BYTES, with_text=True, id_column=KEY)
+    cut = keyed.drop("text").join(left.select(F.col("doc_id").alias(KEY), F.col("kept_text").alias("text")), KEY)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a question of the ``benchmark`` table."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_keys(docs)
+    found = find_contamination(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=KEY)
+    return keyed.join(found.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(docs.columns)
 
 
 def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
