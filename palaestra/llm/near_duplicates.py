@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palaestra.llm.comparison import links_apart, similar_pairs
 from palaestra.llm.components import smallest_reachable
 from palaestra.llm.scratch import Scratch
 from palaestra.llm.texts import NOT_SPACE, PrefixHash, Texts, chunks, lower_ascii, mix, word_spans
@@ -25,9 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 BANDS = 30
 BAND_VALUES = 5
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 1 << 21
-_SET_COLUMNS = "doc_id long, shingles binary"
+_SET_COLUMNS = "text long, shingles array<long>"
 _noise = np.random.default_rng(41)
 _WORD_FACTORS = _noise.integers(0, 2**63, 64, dtype=np.uint64) * 2 + 1
 _PERMUTATIONS = _noise.integers(0, 2**63, BANDS * BAND_VALUES // 2, dtype=np.uint64) * 2 + 1
@@ -111,66 +110,19 @@ def _signatures(rows: DataFrame, words: int) -> DataFrame:
 
 
 def _sets(rows: DataFrame, words: int) -> DataFrame:
-    """The full shingle set of each text, as packed 64-bit hashes."""
+    """The full shingle set of each text, as 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(batch.column(1)):
                 shingles, offsets = shingle_sets(texts, words)
-                packed = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
                 ids = batch.column(0).slice(texts.first, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], ["doc_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([ids, sets], ["text", "shingles"])
 
     return rows.mapInArrow(run, _SET_COLUMNS)
 
 
-def linked_sets(sets: list[np.ndarray], part: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the number of the first one it is linked with, directly or through others.
-
-    Sets of one ``part`` are not compared with each other where there are two parts.
-    """
-    sizes = np.array([len(s) for s in sets])
-    values, which, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    shared = held[which] > 1
-    column = (np.cumsum(held > 1) - 1)[which[shared]]
-    owner = owner[shared]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    step = max(1, (1 << 22) // len(sets))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
-        a, b = np.searchsorted(column, (low, low + step))
-        has = np.zeros((len(sets), step), np.float32)
-        has[owner[a:b], column[a:b] - low] = 1
-        common += has @ has.T
-    common = common.astype(np.int64)
-    together = sizes[:, None] + sizes - common
-    linked = 100 * common >= percent * together
-    if part.min() != part.max():
-        linked &= part[:, None] != part
-    np.fill_diagonal(linked, True)
-    labels = np.arange(len(sets))
-    while True:
-        lower = np.where(linked, labels, len(sets)).min(1)
-        lower = lower[lower]
-        if (lower == labels).all():
-            return labels
-        labels = lower
-
-
-def _links(percent: int):
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
-        ids = rows["doc_id"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
-        labels = linked_sets(sets, rows["part"].to_numpy(), percent) if len(sets) > 1 else np.zeros(1, np.int64)
-        own = np.flatnonzero(labels != np.arange(len(ids)))
-        return pa.table({"a": ids[own], "b": ids[labels[own]]})
-
-    return run
-
-
 def near_duplicates(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -184,9 +136,9 @@ def near_duplicates(
     per cent of what they hold together. Texts with equal sets are compared
     once. A pair at exactly 80 per cent becomes a candidate with a chance of
     0.99999 (all sets that agree fully do); every candidate is compared in full.
-    Candidates that hang together are compared in blocks of a bounded number of
-    texts, so no group has to fit one task, and only a spanning set of links
-    leaves a block.
+    Of candidates that hang together, each is compared with a typical one first,
+    and only those still apart with all others, in blocks of a bounded number of
+    texts. So no group has to fit one task.
 
     Returns one row per input row with an id: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id that links lead to, its own included) and
@@ -208,10 +160,10 @@ def near_duplicates(
     banded = members.where("bands is not null").select("doc_id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
     buckets = scratch.keep(buckets.where("b < last").select("band", "b"))
-    candidates = banded.join(buckets, "band").select(F.col("doc_id").alias("a"), "b").where("a != b").distinct()
-    groups = smallest_reachable(candidates, scratch)
+    heads = banded.join(buckets, "band").groupBy("doc_id").agg(F.min("b").alias("head"), F.collect_set("b").alias("heads"))
+    heads = scratch.keep(heads)
 
-    links = _confirmed(rows, members, groups, shingle_words, percent, scratch)
+    links = _confirmed(rows, heads, shingle_words, percent, scratch)
     labels = smallest_reachable(links, scratch).withColumnRenamed("node", "first_id")
     return members.join(labels, "first_id", "left").select(
         "doc_id",
@@ -221,21 +173,24 @@ def near_duplicates(
     )
 
 
-def _confirmed(rows, members, groups, words: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Links between texts of the same candidate group, compared on their full sets."""
-    sizes = members.select(F.col("doc_id").alias("node"), "n_shingles").dropDuplicates(["node"]).join(groups, "node")
-    sizes = sizes.groupBy("label").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("total"))
-    blocks = F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")
-    placed = groups.join(scratch.keep(sizes.select("label", blocks.alias("blocks"))), "label")
-    placed = scratch.keep(placed.select(F.col("node").alias("doc_id"), "label", "blocks"))
-    texts = rows.join(placed.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    sets = _sets(texts, words).join(placed, "doc_id")
-    sets = sets.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    # Every two blocks of a group meet in one task; a block also meets itself.
-    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sets = sets.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-    found = sets.select("doc_id", "shingles", "part", "label", "low", "high")
-    return scratch.keep(found.groupBy("label", "low", "high").applyInArrow(_links(percent), "a long, b long"))
+def _confirmed(rows: DataFrame, heads: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Links between candidates, compared on their full sets.
+
+    ``heads`` has for each text the smallest texts of its buckets, at most one for
+    each band. A text is first compared with the smallest of them. Only in groups
+    that this leaves apart are texts compared with all others.
+    """
+    stars = heads.select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    between = heads.select(F.explode("heads").alias("a"), F.col("head").alias("b"))
+    groups = smallest_reachable(stars.union(between).where("a != b").distinct(), scratch)
+    groups = groups.select(F.col("node").alias("text"), F.col("label").alias("group"))
+    texts = rows.join(groups.select(F.col("text").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = scratch.keep(_sets(texts, words))
+    whole = sets.withColumn("fragment", F.lit(0))
+    links = scratch.keep(similar_pairs(stars.where("a != b"), whole, percent))
+    labels = smallest_reachable(links, scratch).select(F.col("node").alias("text"), "label")
+    placed = groups.join(labels, "text", "left").withColumn("label", F.coalesce("label", "text"))
+    return links.union(links_apart(placed.join(sets, "text"), percent, scratch))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,21 +7,21 @@ pair are added up. Three steps keep the number of pairs small without losing one
 * A text can only be linked if nearly all its shingles occur in other texts. The
   first fragment is counted for all texts, the others for those that it leaves.
 * Two linked texts share one of the rarest shingles of both.
-* Of the texts that share such a shingle, all are compared with the first one.
-  Those that it links need no further comparison among each other. Only texts
-  that are still apart go on to the next one.
+* Of the texts that share such a shingle, all are compared with one that seems
+  typical. Most copies are linked by that. Only where texts that share a shingle
+  are still apart are they compared with all others, in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from palaestra.llm.comparison import links_apart, similar_pairs
 from palaestra.llm.components import smallest_reachable
 from palaestra.llm.near_duplicates import shingle_sets
 from palaestra.llm.scratch import Scratch
@@ -29,11 +29,11 @@ from palaestra.llm.texts import chunks, mix, per_batch
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-FRAGMENTS = 4
+FRAGMENT_BITS = 2
 #: So many shingles are counted by one task at a time.
 TASK_SHINGLES = 1 << 21
-#: Rounds in which texts are compared with one other text per shared shingle, before all left are.
-ROUNDS = 3
+#: Enough parts that most shingles of a text lie apart at every size, so counts grow with the shingles only.
+LEAST_PARTS = 256
 _SEVERAL = np.int64(-(2**63))
 
 
@@ -51,7 +51,7 @@ def _sets(rows: DataFrame, words: int, first_only: bool) -> DataFrame:
                 sums[0, filled] = np.add.reduceat(shingles, offsets[:-1][filled])
                 sums[1, filled] = np.add.reduceat(mix(shingles + np.uint64(1)), offsets[:-1][filled])
             if first_only:
-                inside = shingles < np.uint64(2**64 // FRAGMENTS)
+                inside = shingles < np.uint64(1 << (64 - FRAGMENT_BITS))
                 shingles, offsets = shingles[inside], np.append(0, np.cumsum(inside))[offsets]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -83,14 +83,15 @@ def _unshared(sets: DataFrame, total: int) -> DataFrame:
 
     Each batch of texts sends a shingle on once, however many of them hold it.
     """
-    parts = max(1, -(-total // TASK_SHINGLES))
+    parts = max(LEAST_PARTS, -(-total // TASK_SHINGLES))
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         lists = batch.column(1)
         owners = np.repeat(batch.column(0).to_numpy(), np.diff(lists.offsets.to_numpy()))
         shingles, owners = _owners(lists.flatten().to_numpy(), owners)
         part = mix(shingles.view(np.uint64)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
+        # A text's shingles side by side compress well.
+        order = np.lexsort((owners, part))
         shingles, owners = shingles[order], owners[order]
         bounds = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
         filled = [(n, a, b) for n, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if a < b]
@@ -114,54 +115,39 @@ def _unshared(sets: DataFrame, total: int) -> DataFrame:
     return counted.groupBy("doc_id").agg(F.sum("unshared").alias("unshared"))
 
 
-def _common(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that are similar enough: overlaps by fragment, added up for each pair."""
-    left = segments.select(F.col("text").alias("a"), "fragment", F.col("shingles").alias("own"))
-    right = segments.select(F.col("text").alias("b"), "fragment", F.col("shingles").alias("other"))
-    parts = pairs.join(left, "a").join(right, ["b", "fragment"])
-    parts = parts.select("a", "b", "size_a", "size_b", F.size(F.array_intersect("own", "other")).cast("long").alias("common"))
-    whole = parts.groupBy("a", "b", "size_a", "size_b").agg(F.sum("common").alias("common"))
-    return whole.where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
-
-
 def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Links between different sets that lead to the same groups as all links do."""
-    rest = 100 - percent
-    cut = F.shiftrightunsigned("shingle", 64 - (FRAGMENTS - 1).bit_length()) if FRAGMENTS > 1 else F.lit(0)
-    held = sets.select(F.col("doc_id").alias("text"), F.col("n_shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    segments = held.groupBy("text", cut.alias("fragment")).agg(F.collect_list("shingle").alias("shingles"))
-    segments = scratch.keep(segments)
+    sets = sets.withColumnRenamed("doc_id", "text")
+    inside = lambda i: F.filter("shingles", lambda s: F.shiftrightunsigned(s, 64 - FRAGMENT_BITS) == i)
+    cut = [F.struct(F.lit(i).alias("fragment"), inside(i).alias("shingles")) for i in range(1 << FRAGMENT_BITS)]
+    segments = scratch.keep(sets.select("text", F.inline(F.array(*cut))).where("size(shingles) > 0"))
 
     # Shingles of one text alone come first in the order, so a text's rarest shared ones fill the rest of its prefix.
-    often = held.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    held = sets.select("text", F.col("n_shingles").cast("int").alias("size"), F.explode("shingles").alias("shingle"))
+    often = held.groupBy("shingle").agg(F.count("*").cast("int").alias("texts")).where("texts > 1")
     own = Window.partitionBy("text")
     ranked = held.join(often, "shingle").withColumn("place", F.row_number().over(own.orderBy("texts", "shingle")))
     ranked = ranked.withColumn("alone", F.col("size") - F.count("*").over(own))
-    prefix = ranked.where(F.col("place") + F.col("alone") <= F.floor(F.col("size") * rest / 100) + 1)
-    open_ = scratch.keep(prefix.select("shingle", "text", "size", F.col("text").alias("label")))
-
-    close = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")) & (F.col("label") != F.col("label_b"))
-    found = []
-    for round_ in range(ROUNDS + 1):
-        apart = open_.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        open_ = scratch.keep(open_.join(apart.select("shingle"), "shingle", "left_semi"))
-        if open_.isEmpty():
-            break
-        if round_ < ROUNDS:
-            heads = open_.groupBy("shingle").agg(F.min(F.struct("text", "size", "label")).alias("head"))
-        else:
-            heads = open_.select("shingle", F.struct("text", "size", "label").alias("head"))
-        heads = heads.select("shingle", *[F.col(f"head.{c}").alias(f"{c}_b") for c in ("text", "size", "label")])
-        met = open_.withColumnRenamed("size", "size_a").join(heads, "shingle").where(F.col("text") > F.col("text_b"))
-        pairs = met.where(close).select(F.col("text").alias("a"), F.col("text_b").alias("b"), "size_a", "size_b").distinct()
-        found.append(scratch.keep(_common(pairs, segments, percent)))
-        if round_ == ROUNDS:
-            break
-        labels = smallest_reachable(reduce(DataFrame.union, found), scratch).select(F.col("node").alias("text"), F.col("label").alias("now"))
-        left = open_.join(heads.select("shingle", F.col("text_b").alias("text")), ["shingle", "text"], "left_anti")
-        left = left.join(labels, "text", "left")
-        open_ = left.select("shingle", "text", "size", F.coalesce("now", "text").alias("label"))
-    return reduce(DataFrame.union, found) if found else open_.select(F.col("text").alias("a"), F.col("text").alias("b"))
+    prefix = ranked.where(F.col("place") + F.col("alone") <= F.floor(F.col("size") * (100 - percent) / 100) + 1)
+    # The fewer shingles a text has for itself, the likelier it is what others are copies of.
+    prefix = prefix.withColumn("rank", F.struct((F.col("alone") / F.col("size")).alias("own"), "text"))
+    met = scratch.keep(prefix.select("shingle", "text", "size", "rank"))
+
+    heads = met.groupBy("shingle").agg(F.min_by(F.struct("text", "size"), "rank").alias("head"), F.count("*").alias("texts"))
+    heads = scratch.keep(heads.where("texts > 1").select("shingle", F.col("head.text").alias("b"), F.col("head.size").alias("size_b")))
+    pairs = met.join(heads, "shingle").where(F.col("text") != F.col("b"))
+    edges = scratch.keep(pairs.select(F.col("text").alias("a"), "b", "size", "size_b").distinct())
+    close = 100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b")
+    links = scratch.keep(similar_pairs(edges.where(close), segments, percent))
+
+    labels = smallest_reachable(links, scratch).withColumnRenamed("node", "text")
+    labelled = met.select("shingle", "text").join(labels, "text", "left").withColumn("label", F.coalesce("label", "text"))
+    apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    left = labelled.join(apart.select("shingle"), "shingle", "left_semi").join(heads, "shingle")
+    groups = smallest_reachable(left.select(F.col("text").alias("a"), "b").distinct(), scratch)
+    texts = groups.select(F.col("node").alias("text"), F.col("label").alias("group")).join(labels, "text", "left")
+    texts = texts.withColumn("label", F.coalesce("label", "text")).join(sets.select("text", "shingles"), "text")
+    return links.union(links_apart(texts, percent, scratch))
 
 
 def shingle_groups(
@@ -194,7 +180,7 @@ def shingle_groups(
         return sets.join(_unshared(sets, total // fragments), "doc_id", "left").where(enough).drop("unshared")
 
     first = scratch.keep(_sets(rows, shingle_words, first_only=True))
-    likely = linkable(first.where("n_shingles > 0"), FRAGMENTS).groupBy("doc_id")
+    likely = linkable(first.where("n_shingles > 0"), 1 << FRAGMENT_BITS).groupBy("doc_id")
     likely = likely.agg(F.min("set_mix").alias("low"), F.max("set_mix").alias("high")).where("low = high")
     likely = scratch.keep(likely.select("doc_id"))
     sets = scratch.keep(_sets(rows.join(likely, "doc_id", "left_semi"), shingle_words, first_only=False))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from palaestra.llm import comparison
 from palaestra.llm import near_duplicates as near
 from palaestra.llm import repeats
 from palaestra.llm.contamination import find_contamination
@@ -33,7 +34,7 @@ def _components(sets, percent):
 
 @pytest.mark.parametrize("block", [4, 256])
 def test_groups_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(near, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(comparison, "BLOCK_TEXTS", block)
     draw = random.Random(7)
     words = [f"w{i}" for i in range(400)]
     texts = [None, "", "  ", "one two", "One  TWO", "three"]

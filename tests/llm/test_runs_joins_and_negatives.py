@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from test_duplicates_and_repeats import _components, _shingles
 
+from palaestra.llm import comparison
 from palaestra.llm import hard_negatives as negatives
 from palaestra.llm import shingle_join as join
 from palaestra.llm.periodic_runs import find_runs, periodic_runs, run_digests
@@ -65,9 +66,9 @@ def test_runs_of_texts_equal_brute_force(spark):
     assert periodic_runs(rows.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("rounds, percent", [(0, 85), (2, 60)])
-def test_shingle_groups_equal_brute_force(spark, monkeypatch, rounds, percent):
-    monkeypatch.setattr(join, "ROUNDS", rounds)
+@pytest.mark.parametrize("block, percent", [(256, 85), (3, 60)])
+def test_shingle_groups_equal_brute_force(spark, monkeypatch, block, percent):
+    monkeypatch.setattr(comparison, "BLOCK_TEXTS", block)
     monkeypatch.setattr(join, "TASK_SHINGLES", 500)
     draw = random.Random(8)
     words = [f"w{i}" for i in range(300)]
