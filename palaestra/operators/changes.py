@@ -252,7 +252,8 @@ AUDITED_ON_UPDATE = ("last_name", "first_name", "middle_name", "phone", "email")
 def member_update_calls(service_requests: DataFrame, members: DataFrame) -> DataFrame:
     """Parse update calls and apply every check that needs no other call.
 
-    Returns one row per call with ``_static_ok``, the assigned values,
+    Returns one row per call with ``_static_ok`` (``_well_formed``, and the member
+    exists), the assigned values,
     ``_sets_<column>`` flags and the normalised new keys ``_new_phone`` and
     ``_new_passport`` (null when not assigned).
     """
@@ -286,7 +287,8 @@ def member_update_calls(service_requests: DataFrame, members: DataFrame) -> Data
     return (
         parsed.withColumn("_birth", birth)
         .join(presence(members, "member_id", "member_id"), "member_id", "left")
-        .withColumn("_static_ok", ~any_broken & F.coalesce(present("member_id"), F.lit(False)))
+        .withColumn("_well_formed", ~any_broken)
+        .withColumn("_static_ok", F.col("_well_formed") & F.coalesce(present("member_id"), F.lit(False)))
         .withColumn("_new_phone", F.when(F.col("_sets_phone"), key_text("_v_phone")))
         .withColumn("_new_passport", F.when(F.col("_sets_passport_data"), key_text("_v_passport_data")))
     )

@@ -220,14 +220,10 @@ REGISTER_FIELDS = [
 ]
 
 
-def register_members(
-    service_requests: DataFrame, members: DataFrame, employees: DataFrame
-) -> WriteResult:
-    """Register members in call order: outcomes, new member rows and their audit rows.
+def registration_calls(service_requests: DataFrame, employees: DataFrame) -> DataFrame:
+    """Parsed registration calls with every check that needs no member and no other call.
 
-    Phones and passports compare ignoring case and trailing spaces; a call is
-    refused when a live member or an earlier accepted call holds either key
-    (decided by :func:`claim_keys`). All other checks depend on the call alone.
+    ``k1`` and ``k2`` are the phone and passport as they compare with others.
     """
     req = requests_of(service_requests, "register_member")
     p = parse("payload", REGISTER_FIELDS)
@@ -255,13 +251,6 @@ def register_members(
         key_text(_field("phone")).alias("k1"),
         key_text(_field("passport_data")).alias("k2"),
     )
-    flags = _key_flags(members)
-    phone_flags = flags.where(F.col("_kind") == "phone").select(
-        F.col("_key").alias("k1"), F.col("_live").alias("_p_live"), F.col("_dead").alias("_p_dead")
-    )
-    passport_flags = flags.where(F.col("_kind") == "passport").select(
-        F.col("_key").alias("k2"), F.col("_live").alias("_s_live"), F.col("_dead").alias("_s_dead")
-    )
     birth_ts = F.col("birth_date").cast(T.TimestampNTZType())
     invalid_birth = (birth_ts >= F.col("now")) | (
         birth_ts < F.col("now") - F.expr("INTERVAL 120 YEARS")
@@ -274,10 +263,34 @@ def register_members(
         | F.col("passport_data").isNull()
         | F.col("employee_id").isNull()
     )
+    return calls.join(_ids(employees, "employee_id", "employee_id"), "employee_id", "left").select(
+        "*",
+        F.coalesce(invalid_birth, F.lit(False)).alias("_invalid_birth"),
+        missing.alias("_missing"),
+        F.col("employee_id_found").isNull().alias("_unknown_emp"),
+    )
+
+
+def register_members(
+    service_requests: DataFrame, members: DataFrame, employees: DataFrame
+) -> WriteResult:
+    """Register members in call order: outcomes, new member rows and their audit rows.
+
+    Phones and passports compare ignoring case and trailing spaces; a call is
+    refused when a live member or an earlier accepted call holds either key
+    (decided by :func:`claim_keys`). All other checks depend on the call alone.
+    """
+    calls = registration_calls(service_requests, employees)
+    flags = _key_flags(members)
+    phone_flags = flags.where(F.col("_kind") == "phone").select(
+        F.col("_key").alias("k1"), F.col("_live").alias("_p_live"), F.col("_dead").alias("_p_dead")
+    )
+    passport_flags = flags.where(F.col("_kind") == "passport").select(
+        F.col("_key").alias("k2"), F.col("_live").alias("_s_live"), F.col("_dead").alias("_s_dead")
+    )
     judged = (
         calls.join(phone_flags, "k1", "left")
         .join(passport_flags, "k2", "left")
-        .join(_ids(employees, "employee_id", "employee_id"), "employee_id", "left")
         .select(
             "*",
             (F.coalesce("_p_live", F.lit(0)) == 1).alias("_live_phone"),
@@ -285,9 +298,6 @@ def register_members(
             ((F.coalesce("_p_dead", F.lit(0)) + F.coalesce("_s_dead", F.lit(0))) > 0).alias(
                 "_dead_key"
             ),
-            F.coalesce(invalid_birth, F.lit(False)).alias("_invalid_birth"),
-            missing.alias("_missing"),
-            F.col("employee_id_found").isNull().alias("_unknown_emp"),
         )
         .checkpoint(eager=True)
     )

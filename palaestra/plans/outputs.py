@@ -31,7 +31,7 @@ def append_rows_to(df: DataFrame, base: str, table: str) -> None:
 
 
 def append_audit(audit: DataFrame, base: str) -> DataFrame:
-    """Give audit rows log ids in (operation_time, seq, ordinal) order and append them.
+    """Give audit rows log ids in call order and append them.
 
     Returns the rows as written.
     """
@@ -49,7 +49,7 @@ def _with_log_ids(audit: DataFrame, base: str) -> DataFrame:
     else:
         log = spark.createDataFrame([], SYSTEM_LOG)
     return assign_keys(
-        audit, ["operation_time", "seq", "ordinal"], "log_id", current_max(log, "log_id")
+        audit, ["seq", "ordinal"], "log_id", current_max(log, "log_id")
     ).select(*[F.col(f.name).cast(f.dataType) for f in SYSTEM_LOG.fields])
 
 
@@ -71,6 +71,7 @@ def publish(
       rows are in ``new/system_log.parquet``, their ids above those stored;
     * ``tables/<table>.parquet``: whole tables with changed rows;
     * ``result.parquet``: what the job returns, which is read back and returned.
+      It is written last, so a folder without it is of a job that stopped half way.
     """
     spark = returned.sparkSession
     out = out or f"{checkpoint_dir(spark).rstrip('/')}/runs/{job}-{uuid4().hex}"

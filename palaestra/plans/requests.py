@@ -3,18 +3,16 @@
 The queue is first quarantined (payloads that are not JSON objects, unknown
 methods). The ten services then run as stages:
 
-1. registrations, 2. member updates, 3. member deletions, 4. staff deletions,
-5. sales, 6. bookings, 7. equipment status, 8. contract status changes and
-deletions, 9. logins.
-
-Within a service, calls apply in ``seq`` order exactly. Across services,
-rows carry the ``seq`` of the call that created them (new members, new
-contracts) and of the call that deleted them (member and staff soft
-deletes), and a call only sees rows that exist at its own ``seq``: a sale to
-a member deleted later in the queue is accepted, a sale to a member
-registered later is refused, a login by staff deleted earlier fails. One
-interplay remains staged: registrations judge phone and passport uniqueness
-before member updates and deletions of the same queue are applied.
+1. registrations, member updates and member deletions, which share phones and
+passports and are decided together, 2. staff deletions, 3. sales, 4. bookings,
+5. equipment status, 6. contract status changes and deletions, 7. logins.
+
+Within a stage, calls apply in ``seq`` order exactly. Across stages, rows carry
+the ``seq`` of the call that created them (new members, new contracts) and of
+the call that deleted them (member and staff soft deletes), and a call only sees
+rows that exist at its own ``seq``: a sale to a member deleted later in the
+queue is accepted, a sale to a member registered later is refused, a login by
+staff deleted earlier fails.
 """
 
 from __future__ import annotations
@@ -27,6 +25,10 @@ from pyspark.sql import functions as F
 
 from palaestra.operators import changes, intake, quality, reports
 from palaestra.operators.intake import CREATED_SEQ, DELETED_SEQ, present, presence
+from palaestra.operators.member_calls import apply_member_calls
+from palaestra.plans.keys import assign_keys, current_max
+from palaestra.plans.outputs import publish
+from palaestra.schemas import SYSTEM_LOG
 from palaestra.sources.tables import ClubTables, club_tables
 
 OUTCOME_COLUMNS = ("seq", "method", "ok", "record_id", "reason")
@@ -126,36 +128,10 @@ def process_service_requests(tables: ClubTables) -> QueueResult:
     ]
     audit = []
 
-    reg = intake.register_members(accepted, tables.members, tables.employees)
-    outcomes.append(_outcome(reg.outcomes, "register_member", "member_id"))
-    members = (
-        _tracked(tables.members)
-        .unionByName(_created(reg.rows["members"], reg.outcomes, "member_id"))
-        .checkpoint(eager=True)
-    )
-    audit.append(reg.audit)
-
-    members, updates = changes.apply_member_updates(accepted, members)
-    members = members.checkpoint(eager=True)
-    calls = changes.member_update_calls(accepted, members).select("seq", "member_id")
-    applied = updates.select("seq").withColumn("ok", F.lit(True))
-    outcomes.append(
-        _outcome(
-            calls.join(applied, "seq", "left").select(
-                "seq",
-                F.coalesce("ok", F.lit(False)).alias("ok"),
-                "member_id",
-                F.when(F.col("ok").isNull(), F.lit("update_refused")).alias("reason"),
-            ),
-            "update_member",
-            "member_id",
-        )
-    )
-    audit.append(changes.audit_member_updates(updates))
-
-    members, deleted = _soft_deletions(accepted, members, "delete_member", "member_id")
-    members = members.checkpoint(eager=True)
-    outcomes.append(deleted)
+    joined = apply_member_calls(accepted, tables.members, tables.employees)
+    outcomes.append(joined.outcomes)
+    members = joined.tracked_members(_DELETED_AT).checkpoint(eager=True)
+    audit.append(joined.audit)
 
     audit.append(changes.soft_delete_employees(accepted, tables.employees).audit)
     employees, deleted = _soft_deletions(
@@ -249,5 +225,27 @@ def process_service_requests(tables: ClubTables) -> QueueResult:
     )
 
 
+def append_audit_log(tables: ClubTables, system_log: DataFrame) -> DataFrame:
+    """Audit rows for everything that the request queue changes, in call order.
+
+    Rows are numbered above those of ``system_log``, by the ``seq`` of their call
+    and then in the order in which the call writes them.
+    """
+    audit = process_service_requests(tables).audit
+    numbered = assign_keys(audit, ["seq", "ordinal"], "log_id", current_max(system_log, "log_id"))
+    log = [f.name for f in SYSTEM_LOG.fields if f.name != "log_id"]
+    return numbered.select("log_id", "seq", *[F.col(c).cast(SYSTEM_LOG[c].dataType) for c in log])
+
+
 def run_process_service_requests(spark: SparkSession, base: str) -> DataFrame:
-    return process_service_requests(club_tables(spark, base)).outcomes
+    result = process_service_requests(club_tables(spark, base))
+    return publish(base, "process_service_requests", result.outcomes, None, result.tables, result.audit)
+
+
+def run_append_audit_log(spark: SparkSession, base: str) -> DataFrame:
+    """Number the queue's audit rows and write the stored log with them appended."""
+    tables = club_tables(spark, base)
+    stored = tables.table("system_log")
+    rows = append_audit_log(tables, stored).checkpoint(eager=True)
+    log = stored.unionByName(rows.select(stored.columns))
+    return publish(base, "append_audit_log", rows, None, {"system_log": log})

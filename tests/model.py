@@ -451,3 +451,92 @@ def check_out(base):
         n = open_by.pop(e["member_id"], 0)
         out.append((e["seq"], e["member_id"], n > 0, n, None if n > 0 else "no_open_visit"))
     return out
+
+
+# --------------------------------------------------------------------------
+# Registrations, updates and deletions of members in one call order
+
+MEMBER_TEXT = ("last_name", "first_name", "middle_name", "phone", "email", "passport_data")
+LIMITS = {"last_name": 100, "first_name": 100, "middle_name": 100, "phone": 20, "email": 100, "passport_data": 50}
+
+
+def _holders(members, column, wanted, but=None):
+    return [m for i, m in members.items() if i != but and wanted is not None and key(m[column]) == key(wanted)]
+
+
+def _register(members, employees, p, now):
+    f = {k: _text(p.get(k)) for k in (*MEMBER_TEXT, "birth_date", "employee_id")}
+    birth, bad_birth = as_date(f["birth_date"])
+    emp, bad_emp = as_int(f.pop("employee_id"))
+    midnight = birth and dt.datetime.combine(birth, dt.time())
+    phones = _holders(members, "phone", f["phone"])
+    passports = _holders(members, "passport_data", f["passport_data"])
+    if bad_birth or bad_emp or any(f[c] is not None and len(f[c]) > n for c, n in LIMITS.items()):
+        return "bad_value", None
+    if any(m["deleted_at"] is None for m in phones):
+        return "duplicate_phone", None
+    if any(m["deleted_at"] is None for m in passports):
+        return "duplicate_passport", None
+    if birth and (midnight >= now or midnight < minus_years(now, 120)):
+        return "invalid_birth_date", None
+    if None in (f["last_name"], f["first_name"], f["phone"], f["passport_data"], birth, emp):
+        return "missing_value", None
+    if phones or passports:
+        return "key_held_by_deleted_client", None
+    if emp not in employees:
+        return "unknown_employee", None
+    return None, {**f, "birth_date": birth, "deleted_at": None}
+
+
+def _update(members, p, now):
+    mid, _ = as_int(_text(p.get("member_id")))
+    assigned = p.get("set")
+    if mid not in members or not isinstance(assigned, dict):
+        return mid, None
+    new = {c: _text(assigned[c]) for c in (*MEMBER_TEXT, "birth_date") if c in assigned}
+    for c, v in new.items():
+        if c == "birth_date":
+            new[c], _ = as_date(v)
+            if new[c] is None or dt.datetime.combine(new[c], dt.time()) >= now:
+                return mid, None
+        elif (v is None and c not in ("middle_name", "email")) or (v is not None and len(v) > LIMITS[c]):
+            return mid, None
+    if any(_holders(members, c, new.get(c), mid) for c in ("phone", "passport_data")):
+        return mid, None
+    return mid, new
+
+
+def member_calls(members: list[dict], employees: set, requests: list[dict]):
+    """Outcomes by seq, every version of every member, and the audited calls."""
+    members = {m["member_id"]: {k: v for k, v in m.items() if k != "member_id"} for m in members}
+    versions = {i: [(None, dict(m))] for i, m in members.items()}
+    next_id = max([0, *members])
+    outcomes, audit = {}, []
+    queue = {r["seq"]: r for m in ("register_member", "update_member", "delete_member") for r in calls(requests, m)}
+    for seq in sorted(queue):
+        r, now = queue[seq], queue[seq]["received_at"]
+        method, p = r["method"].strip().lower(), payload(r["payload"]) or {}
+        if method == "register_member":
+            reason, row = _register(members, employees, p, now)
+            if reason is None:
+                next_id += 1
+                members[next_id] = row
+                versions[next_id] = [(now, dict(row))]
+                audit.append((seq, next_id))
+            outcomes[seq] = (reason is None, None if reason else next_id, reason)
+            continue
+        if method == "update_member":
+            mid, new = _update(members, p, now)
+            outcomes[seq] = (new is not None, mid, None if new is not None else "update_refused")
+            if new and set(new) - {"passport_data", "birth_date"}:
+                audit.append((seq, mid))
+        else:
+            mid, _ = as_int(_text(p.get("member_id")))
+            new = {"deleted_at": members[mid]["deleted_at"] or now} if mid in members else None
+            outcomes[seq] = (new is not None, mid, None if new is not None else "not_found")
+        if new:
+            before = dict(members[mid])
+            members[mid].update(new)
+            if members[mid] != before:
+                versions[mid].append((now, dict(members[mid])))
+    return outcomes, versions, audit

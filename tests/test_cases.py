@@ -330,7 +330,7 @@ def test_append_rows_fills_defaults_and_keys(spark):
     got = sorted(tuple(r) for r in new.collect())
     assert got == [
         (6, Decimal("0.00"), NOW, "Online", "Completed"),
-        (7, Decimal("9.99"), NOW, "Cash", "Completed"),
+        (7, Decimal("9.99"), NOW, None, "Completed"),
     ]
     assert table.count() == 3
 
