@@ -225,14 +225,14 @@ def process_service_requests(tables: ClubTables) -> QueueResult:
     )
 
 
-def append_audit_log(tables: ClubTables, system_log: DataFrame) -> DataFrame:
+def append_audit_log(tables: ClubTables) -> DataFrame:
     """Audit rows for everything that the request queue changes, in call order.
 
-    Rows are numbered above those of ``system_log``, by the ``seq`` of their call
+    Rows are numbered above those stored, by the ``seq`` of their call
     and then in the order in which the call writes them.
     """
     audit = process_service_requests(tables).audit
-    numbered = assign_keys(audit, ["seq", "ordinal"], "log_id", current_max(system_log, "log_id"))
+    numbered = assign_keys(audit, ["seq", "ordinal"], "log_id", current_max(tables.system_log, "log_id"))
     log = [f.name for f in SYSTEM_LOG.fields if f.name != "log_id"]
     return numbered.select("log_id", "seq", *[F.col(c).cast(SYSTEM_LOG[c].dataType) for c in log])
 
@@ -245,7 +245,7 @@ def run_process_service_requests(spark: SparkSession, base: str) -> DataFrame:
 def run_append_audit_log(spark: SparkSession, base: str) -> DataFrame:
     """Number the queue's audit rows and write the stored log with them appended."""
     tables = club_tables(spark, base)
-    stored = tables.table("system_log")
-    rows = append_audit_log(tables, stored).checkpoint(eager=True)
+    stored = tables.system_log
+    rows = append_audit_log(tables).checkpoint(eager=True)
     log = stored.unionByName(rows.select(stored.columns))
     return publish(base, "append_audit_log", rows, None, {"system_log": log})

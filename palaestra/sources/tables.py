@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from pyspark.sql import DataFrame, SparkSession
 
-from palaestra.schemas import SCHEMAS
+from palaestra.schemas import SCHEMAS, SYSTEM_LOG
 
 
 def table_path(base: str, name: str) -> str:
@@ -30,7 +30,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def typed_scan(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one club table with its declared schema; a missing table is empty."""
-    schema = SCHEMAS[name]
+    schema = SYSTEM_LOG if name == "system_log" else SCHEMAS[name]
     path = table_path(base, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -104,6 +104,10 @@ class ClubTables:
     def gate_events(self) -> DataFrame:
         return self.table("gate_events")
 
+    @property
+    def system_log(self) -> DataFrame:
+        return self.table("system_log")
+
     @property
     def service_requests(self) -> DataFrame:
         return self.table("service_requests")

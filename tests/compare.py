@@ -15,7 +15,7 @@ def duckdb_over(base: str) -> duckdb.DuckDBPyConnection:
     """A connection with every club table of ``base`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "system_log"):
         con.execute(
             f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')"
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from palaestra.functions import minute_boundaries
 from palaestra.operators import approx, attendance, intake, quality, reports
-from palaestra.schemas import SCHEMAS
+from palaestra.schemas import SCHEMAS, SYSTEM_LOG
 from palaestra.sources.tables import ClubTables
 
 NOW = dt.datetime(2025, 7, 1, 0, 0)
@@ -383,7 +383,7 @@ def test_revenue_for_periods_equals_single_range_revenue(spark, sf001):
 
 
 def test_queue_calls_see_rows_as_of_their_own_seq(spark):
-    from palaestra.plans.requests import process_service_requests
+    from palaestra.plans.requests import append_audit_log, process_service_requests
 
     when = dt.datetime(2025, 2, 1, 10, 0)
     t = _tables(
@@ -442,6 +442,22 @@ def test_queue_calls_see_rows_as_of_their_own_seq(spark):
     deleted = {r["member_id"]: r["deleted_at"] for r in result.tables["members"].collect()}
     assert deleted[1] == when + dt.timedelta(minutes=4) and deleted[2] is None
 
+    stored = [(40, 1, when, "INSERT", "Clients", 1, "New client registered")]
+    t.replace("system_log", spark.createDataFrame(stored, SYSTEM_LOG))
+    rows = append_audit_log(t).orderBy("log_id").collect()
+    assert [r["log_id"] for r in rows] == list(range(41, 41 + len(rows)))
+    assert [(r["seq"], r["operation_type"], r["table_name"], r["record_id"]) for r in rows] == [
+        (2, "INSERT", "Clients", 2),
+        (3, "INSERT", "Contracts", 2),
+        (3, "INSERT", "Contracts", 2),
+        (4, "INSERT", "Contracts", 3),
+        (4, "INSERT", "Contracts", 3),
+        (7, "DELETE", "Employees", 2),
+        (9, "UPDATE", "Contracts", 2),
+        (11, "INSERT", "Contracts", 4),
+        (11, "INSERT", "Contracts", 4),
+    ]
+
 
 def test_optional_filters_treat_empty_and_zero_as_absent(spark, sf001):
     t = ClubTables(spark, sf001)
