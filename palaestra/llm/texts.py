@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+#: A worker holds several arrays of eight times this size at once.
+CHUNK_BYTES = 1 << 19
 
 # Byte classes of the two kinds of words that the operators use.
 NOT_SPACE = np.ones(256, bool)
@@ -100,7 +101,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``size`` of each."""
-    return _powers(max(21, int(size).bit_length()))
+    return _powers(max(19, int(size).bit_length()))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
