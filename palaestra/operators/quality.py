@@ -415,5 +415,4 @@ def run_quarantine_service_requests(spark: SparkSession, base: str) -> DataFrame
 def run_quarantine_gate_events(spark: SparkSession, base: str) -> DataFrame:
     t = club_tables(spark, base)
     usable, quarantined = quarantine_gate_events(t.gate_events, t.members)
-    usable = usable.repartitionByRange("ts").sortWithinPartitions("ts", "seq")
-    return publish(base, "quarantine_gate_events", quarantined, {"gate_events": usable})
+    return publish(base, "quarantine_gate_events", quarantined, {"gate_events": usable}, by_day=("gate_events",))

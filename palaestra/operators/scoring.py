@@ -69,7 +69,7 @@ def attendance_forecast(
     def trend(now, then):
         if not then:
             return 1.0
-        return min(2.0, max(0.5, float(now or 0) / float(then)))
+        return float(now or 0) / float(then)
 
     te = trend(sums["entries_recent"], sums["entries_before"])
     tv = trend(sums["visits_recent"], sums["visits_before"])
@@ -102,6 +102,7 @@ FEATURES = (
     "visits_30",
     "sessions_90",
     "days_since_visit",
+    "never_visited",
 )
 
 
@@ -194,9 +195,8 @@ def contract_features(
             F.coalesce("prior_contracts", F.lit(0)).cast("double").alias("prior_contracts"),
             F.coalesce("visits_30", F.lit(0)).cast("double").alias("visits_30"),
             F.coalesce("sessions_90", F.lit(0)).cast("double").alias("sessions_90"),
-            F.least(
-                F.coalesce(F.datediff("ref_day", "_last_visit"), F.lit(365)), F.lit(365)
-            ).cast("double").alias("days_since_visit"),
+            F.coalesce(F.datediff("ref_day", "_last_visit"), F.lit(0)).cast("double").alias("days_since_visit"),
+            F.col("_last_visit").isNull().cast("double").alias("never_visited"),
         )
     )
 

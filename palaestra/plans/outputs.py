@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palaestra.plans.keys import assign_keys, current_max
+from palaestra.plans.load import write_table
 from palaestra.schemas import SCHEMAS, SYSTEM_LOG
 from palaestra.session import checkpoint_dir
 from palaestra.sources.tables import table_path
@@ -61,6 +62,7 @@ def publish(
     tables: dict[str, DataFrame] | None = None,
     audit: DataFrame | None = None,
     out: str | None = None,
+    by_day: tuple[str, ...] = (),
 ) -> DataFrame:
     """Write what a job over the tables in ``base`` leads to, into a folder of its own.
 
@@ -70,13 +72,18 @@ def publish(
     * ``new/<table>.parquet``: rows to add to a table, with their new keys; audit
       rows are in ``new/system_log.parquet``, their ids above those stored;
     * ``tables/<table>.parquet``: whole tables with changed rows;
+    New rows of the tables in ``by_day`` are split into folders by day. The last file is
+
     * ``result.parquet``: what the job returns, which is read back and returned.
-      It is written last, so a folder without it is of a job that stopped half way.
+      A folder without it is of a job that stopped half way.
     """
     spark = returned.sparkSession
     out = out or f"{checkpoint_dir(spark).rstrip('/')}/runs/{job}-{uuid4().hex}"
     for table, rows in (new_rows or {}).items():
-        rows.write.parquet(f"{out}/new/{table}.parquet")
+        if table in by_day:
+            write_table(rows, table, f"{out}/new")
+        else:
+            rows.write.parquet(f"{out}/new/{table}.parquet")
     for table, rows in (tables or {}).items():
         rows.write.parquet(f"{out}/tables/{table}.parquet")
     if audit is not None:

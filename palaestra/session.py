@@ -12,6 +12,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Whole texts go to Python workers; fewer of them at a time need less memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 

@@ -40,6 +40,14 @@ def test_accepted_requests_are_written_by_service(spark, sf0001):
     assert good + bad == spark.read.parquet(f"{sf0001}/service_requests.parquet").select("seq").distinct().count()
 
 
+def test_usable_gate_events_are_written_by_day(spark, sf0001):
+    bad = quality.run_quarantine_gate_events(spark, sf0001).count()
+    (run,) = _runs(spark, "quarantine_gate_events")
+    good = spark.read.parquet(f"{run}/new/gate_events.parquet")
+    assert good.count() + bad == spark.read.parquet(f"{sf0001}/gate_events.parquet").select("seq").distinct().count()
+    assert good.where("day != to_date(ts)").isEmpty() and good.inputFiles()[0].count("/day=") == 1
+
+
 def test_only_whole_json_objects_count(spark):
     # Made-up payloads; only the first two are JSON objects.
     payloads = ['{"a":1}', ' {"a":{"b":[]}} ', '{"a":1} xyz', "{'a':1}", '{"a":1}]', "[1]", '{"a":', None]

@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from palaestra.operators import scoring
+from palaestra.schemas import SCHEMAS
 from palaestra.sources.tables import club_tables
 
 
@@ -65,3 +66,14 @@ def test_renewal_scores_running_contracts_only(spark, sf001):
     assert all(0.0 <= r["renewal_score"] <= 1.0 for r in rows)
     assert all(r["days_left"] >= 0 for r in rows)
     assert len({r["contract_id"] for r in rows}) == len(rows)
+
+
+def test_attendance_that_triples_is_forecast_tripled(spark, sf0001):
+    # Made-up visits: one a day for four weeks, then three a day.
+    start = dt.datetime(2025, 3, 3, 9)
+    days = [start + dt.timedelta(days=d) for d in range(56)]
+    rows = [(i, 1, 1, day, None) for i, day in enumerate(day for n, day in enumerate(days) for _ in range(1 if n < 28 else 3))]
+    visits = spark.createDataFrame(rows, SCHEMAS["visits"])
+    events = club_tables(spark, sf0001).gate_events.limit(0)
+    got = {r["forecast_visits"] for r in scoring.attendance_forecast(visits, events).collect()}
+    assert got == {6.0}
