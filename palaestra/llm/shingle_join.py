@@ -175,19 +175,22 @@ def shingle_groups(
     spare = F.floor(F.col("n_shingles") * (100 - percent) / 100)
 
     def linkable(sets: DataFrame, fragments: int) -> DataFrame:
+        """The ids whose shingles are shared enough; ids with several different texts are left out."""
         total = sets.agg(F.sum("n_shingles")).first()[0] or 0
         enough = F.coalesce("unshared", F.lit(0)) <= spare
-        return sets.join(_unshared(sets, total // fragments), "doc_id", "left").where(enough).drop("unshared")
+        left = sets.select("doc_id", "n_shingles", "set_mix").join(_unshared(sets, total // fragments), "doc_id", "left").where(enough)
+        left = left.groupBy("doc_id").agg(F.min("set_mix").alias("low"), F.max("set_mix").alias("high")).where("low = high")
+        return scratch.keep(left.select("doc_id"))
 
     first = scratch.keep(_sets(rows, shingle_words, first_only=True))
-    likely = linkable(first.where("n_shingles > 0"), 1 << FRAGMENT_BITS).groupBy("doc_id")
-    likely = likely.agg(F.min("set_mix").alias("low"), F.max("set_mix").alias("high")).where("low = high")
-    likely = scratch.keep(likely.select("doc_id"))
+    likely = linkable(first.where("n_shingles > 0"), 1 << FRAGMENT_BITS)
     sets = scratch.keep(_sets(rows.join(likely, "doc_id", "left_semi"), shingle_words, first_only=False))
     same = ["set_sum", "set_mix", "n_shingles"]
     classes = scratch.keep(sets.groupBy(*same).agg(F.min("doc_id").alias("first_id")))
-    distinct = sets.join(classes, same).where("doc_id = first_id").dropDuplicates(["doc_id"])
-    distinct = scratch.keep(linkable(scratch.keep(distinct.select("doc_id", "n_shingles", "shingles")), 1))
+    distinct = sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    if not sets.groupBy("doc_id").count().where("count > 1").isEmpty():
+        distinct = distinct.dropDuplicates(["doc_id"])
+    distinct = scratch.keep(distinct.join(linkable(distinct, 1), "doc_id", "left_semi").select("doc_id", "n_shingles", "shingles"))
     groups = smallest_reachable(_links(distinct, percent, scratch), scratch).withColumnRenamed("node", "first_id")
 
     known = classes.join(groups, "first_id", "left").select(*same, F.coalesce("label", "first_id").alias("component_id"))
