@@ -34,7 +34,7 @@ SAMPLES = 2
 SHARPNESS = 1.0
 SEED = 17
 # Texts that share one lattice: more of them repeat more words, but need more memory.
-GROUP_CHARACTERS = 1 << 20
+GROUP_CHARACTERS = 1 << 19
 _NOTHING = 1e-12
 _SCHEMA = (
     "doc_id long, sample int, n_pieces long, log_probability double, "
