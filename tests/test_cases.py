@@ -333,6 +333,8 @@ def test_append_rows_fills_defaults_and_keys(spark):
         (7, Decimal("9.99"), NOW, None, "Completed"),
     ]
     assert table.count() == 3
+    left_out, _ = append_rows(target, rows.select("amount"), "payments", ["amount"], F.lit(NOW))
+    assert {r["payment_type"] for r in left_out.collect()} == {"Cash"}
 
 
 def test_revenue_for_periods_sums_days_once(spark):
