@@ -12,6 +12,9 @@ That comparison is a suffix sort. Prefix hashes tell whether any two spans are
 equal, a binary search over them finds how far two suffixes agree, and with it a
 merge sort puts the suffixes of a core in order. Equal windows are then
 neighbours, and their bytes are compared to rule out hash collisions.
+
+Passages can be measured in words too. Each word then stands in the searched
+bytes as a code of fixed width, so the same search finds repeated word sequences.
 """
 
 from __future__ import annotations
@@ -25,14 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaestra.llm.scratch import Scratch
-from palaestra.llm.texts import PrefixHash, Texts, chunks, mix
+from palaestra.llm.texts import NOT_SPACE, PrefixHash, Texts, chunks, mix, word_spans
 
 LENGTH = 400
+#: The shortest passage that counts as one when passages are measured in words.
+PASSAGE_WORDS = 51
 CORE_SHARE = 0.36
 # Runs that a task compares. A core with more than half as many is spread over tasks and counted by hash.
 TASK_RUNS = 8192
 CORE_RUNS = TASK_RUNS // 2
-_POSITION_BITS = 28
+# A string column of an Arrow batch holds less than two GiB.
+_POSITION_BITS = 31
+_CODE_BYTES = 4
 _RUN = "doc_id long, start int, windows int, before int, core long, content long"
 _SPAN = "doc_id long, start int, stop int, hash long, same int"
 
@@ -270,7 +277,31 @@ def _cut_out(length: int):
     return run
 
 
-def _remove(columns: str, with_text: bool):
+def passage_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words as ``word_spans`` gives them, but each Chinese or Japanese character is one of its own."""
+    starts, ends, first = word_spans(texts, NOT_SPACE)
+    alone = np.flatnonzero((texts.data >= 0xE3) & (texts.data <= 0xE9))
+    if not len(alone):
+        return starts, ends, first
+    behind = alone + 3
+    behind = behind[behind < ends[np.searchsorted(starts, alone, "right") - 1]]
+    cuts = np.union1d(starts, np.concatenate([alone, behind]))
+    word_end = ends[np.searchsorted(starts, cuts, "right") - 1]
+    return cuts, np.minimum(word_end, np.append(cuts[1:], len(texts.data))), np.searchsorted(cuts, texts.offsets)
+
+
+def _encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the codes of its words."""
+    for batch in batches:
+        for texts in chunks(batch.column(1)):
+            starts, ends, first = passage_words(texts)
+            codes = PrefixHash(texts.data)(starts, ends).astype(np.uint32)
+            bounds = pa.py_buffer((first * _CODE_BYTES).astype(np.int32))
+            coded = pa.Array.from_buffers(pa.binary(), len(texts), [None, bounds, pa.py_buffer(codes)])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), coded], ["doc_id", "text"])
+
+
+def _remove(columns: str, with_text: bool, in_words: bool):
     """Remove spans from texts, and say what was removed."""
     names = [part.split()[0] for part in columns.split(", ")]
 
@@ -278,6 +309,8 @@ def _remove(columns: str, with_text: bool):
         for batch in batches:
             for texts in chunks(batch.column(1)):
                 rows = []
+                if in_words:
+                    starts, _, first = passage_words(texts)
                 ids = batch.column(0).slice(texts.first, len(texts)).to_pylist()
                 spans = batch.column(2).slice(texts.first, len(texts)).to_pylist()
                 for number, (doc_id, own) in enumerate(zip(ids, spans)):
@@ -288,6 +321,10 @@ def _remove(columns: str, with_text: bool):
                             removed[-1][1] = max(removed[-1][1], span[1])
                         else:
                             removed.append([*span])
+                    if in_words and removed:
+                        # A word goes with the space behind it.
+                        places = np.append(starts[first[number] : first[number + 1]] - texts.offsets[number], len(text))
+                        removed = places[np.array(removed)].tolist()
                     for low, high in removed:
                         kept.append(text[at:low])
                         at = high
@@ -350,15 +387,47 @@ def _spans(rows: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     return whole.select(*columns).union(found.where("same = 0").select(*columns)).union(late.select(*columns))
 
 
+def _word_spans(rows: DataFrame, words: int, scratch: Scratch) -> DataFrame:
+    """Repeated spans as ``_spans`` returns them, with places and lengths in words."""
+    found = _spans(rows.mapInArrow(_encode_words, "doc_id long, text binary"), words * _CODE_BYTES, scratch)
+    # Spans may start or end inside a code, whose other bytes then differ.
+    start = F.ceil(F.col("start") / _CODE_BYTES).cast("int")
+    stop = F.floor(F.col("stop") / _CODE_BYTES).cast("int")
+    return found.select("doc_id", start.alias("start"), stop.alias("stop")).where(F.col("stop") - F.col("start") >= words)
+
+
+def _keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return rows.where("doc_id is not null")
+
+
+def repeated_passages(
+    documents: DataFrame, words: int = PASSAGE_WORDS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Passages of at least ``words`` words that also start elsewhere, in another text or in the same.
+
+    Returns ``doc_id``, ``start`` and ``stop`` (word numbers from 0, the last one
+    excluded); spans of a text may overlap. Words are divided by white space, and
+    each Chinese or Japanese character is one. They are compared by codes of 32
+    bits, so a passage with one changed word passes for equal once in four billion.
+    """
+    rows = _keyed_texts(documents, id_column, text_column)
+    return _word_spans(rows, words, Scratch(documents.sparkSession, "passages"))
+
+
 def remove_repeats(
     documents: DataFrame,
     length: int = LENGTH,
     with_text: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
+    in_words: bool = False,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
+    With ``in_words``, ``length`` counts words, and whole words are removed, each
+    with the white space behind it (see ``repeated_passages``).
+
     Texts are UTF-8 bytes; a string never reaches from one text into the next,
     but may repeat within a text and overlap itself. All strings are judged on
     the texts as they came.
@@ -370,14 +439,20 @@ def remove_repeats(
     an id are left out.
     """
     scratch = Scratch(documents.sparkSession, "repeats")
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    rows = rows.where("doc_id is not null")
-    spans = _spans(rows, length, scratch).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    rows = _keyed_texts(documents, id_column, text_column)
+    find = _word_spans if in_words else _spans
+    spans = find(rows, length, scratch).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     columns += ", kept_text string" * with_text
-    return rows.join(spans, "doc_id", "left").mapInArrow(_remove(columns, with_text), columns)
+    return rows.join(spans, "doc_id", "left").mapInArrow(_remove(columns, with_text, in_words), columns)
 
 
 def run_remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What repeated passages of 400 bytes the ``documents`` table in ``folder`` would lose."""
-    return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    """What repeated passages of 400 bytes the ``documents`` table in ``folder`` would lose.
+
+    ``repeats_passage`` says whether a text holds a passage of more than 50 words
+    that occurs elsewhere, which may be shorter than 400 bytes.
+    """
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    holders = repeated_passages(documents).select("doc_id", F.lit(True).alias("repeats_passage")).distinct()
+    return remove_repeats(documents).join(holders, "doc_id", "left").fillna(False, "repeats_passage")

@@ -87,6 +87,44 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, core_runs):
     assert got == _removed({i: (t or "").encode() for i, t in enumerate(texts)}, length)
 
 
+def _repeated_words(texts, length):
+    """Word numbers that a repeated passage covers, and the text without them."""
+    words = {k: [m.span() for m in re.finditer("[\u3000-\u9fff]|[^ \t-\r\u3000-\u9fff]+", t or "")] for k, t in texts.items()}
+    passages = {}
+    for k, own in words.items():
+        for i in range(len(own) - length + 1):
+            passages.setdefault(tuple(texts[k][a:b] for a, b in own[i : i + length]), []).append((k, i))
+    covered = {k: set() for k in texts}
+    for places in passages.values():
+        if len(places) > 1:
+            for k, i in places:
+                covered[k] |= set(range(i, i + length))
+    left = {}
+    for k, own in words.items():
+        gone = set()
+        ends = [a for a, _ in own[1:]] + [len(texts[k] or "")]
+        for i in covered[k]:
+            gone |= set(range(own[i][0], ends[i]))
+        left[k] = "".join(c for i, c in enumerate(texts[k] or "") if i not in gone)
+    return covered, left
+
+
+@pytest.mark.parametrize("length", [5, 12])
+def test_repeated_words_equal_brute_force(spark, length):
+    draw = random.Random(length)
+    parts = [" ".join(draw.choices(["a", "bb", "cé", "dog", "文字", "x文y"], k=draw.randrange(4, 20))) for _ in range(12)]
+    texts = [draw.choice(["", " ", "q\n"]) + " \t".join(draw.choices(parts, k=draw.randrange(5))) for _ in range(80)]
+    texts += [None, "", "a " * 60, "a", "lone words that stand in no other text at all , not even one of them"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").selectExpr("*", "0 as start", "1 as core")
+    covered, left = _repeated_words(dict(enumerate(texts)), length)
+    got = {k: set() for k in covered}
+    for r in repeats.repeated_passages(rows, length).collect():
+        got[r.doc_id] |= set(range(r.start, r.stop))
+    assert got == covered
+    cut = repeats.remove_repeats(rows, length, with_text=True, in_words=True)
+    assert {r.doc_id: r.kept_text for r in cut.collect()} == left
+
+
 def test_questions_are_found_with_other_values(spark):
     # Made-up questions; the third text changes one value in only one of its places.
     question = "Tom has 3 apples and buys 4 kg of flour. Then Tom gives 3 apples to Anna, how many apples are left?"
