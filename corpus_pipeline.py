@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 
 from palaestra.llm.contamination import find_contamination
 from palaestra.llm.near_duplicates import near_duplicates
-from palaestra.llm.repeats import remove_repeats
+from palaestra.llm.repeats import PASSAGE_WORDS, remove_repeats
 from palaestra.llm.scratch import Scratch
 from palaestra.llm.segmentations import sample_segmentations
 from palaestra.llm.token_counts import read_model
 from palaestra.llm.toxicity import train_toxicity, without_toxic
 
-# A passage of 50 words is hardly ever shorter.
-PASSAGE_BYTES = 250
 KEY = "row_key"
 
 
@@ -52,9 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts."""
+    """Cut passages of more than 50 words that occur more than once out of the texts."""
     keyed = with_keys(docs)
-    left = remove_repeats(keyed, PASSAGE_BYTES, with_text=True, id_column=KEY)
+    left = remove_repeats(keyed, PASSAGE_WORDS, with_text=True, id_column=KEY, in_words=True)
     cut = keyed.drop("text").join(left.select(F.col("doc_id").alias(KEY), F.col("kept_text").alias("text")), KEY)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
