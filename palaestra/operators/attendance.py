@@ -87,6 +87,32 @@ def valid_gate_events(gate_events: DataFrame) -> DataFrame:
     return feed_by_member_hour(gate_events).drop(HOUR)
 
 
+def lowest_contracts(days: DataFrame, contracts: DataFrame) -> DataFrame:
+    """For each distinct ``member_id, _day``, the lowest Active contract ending on that day or later, or null.
+
+    Days and end dates of a member are read from the latest to the earliest, and
+    the lowest contract id seen so far is the answer. No day meets the member's
+    contracts one by one, and both sides are reduced to one row per date first.
+    """
+    ends = (
+        contracts.where(is_value("status", "Active") & F.col("end_date").isNotNull())
+        .groupBy("member_id", F.col("end_date").alias("_day"))
+        .agg(F.min("contract_id").alias("_lowest"))
+        .withColumn("_asked", F.lit(False))
+    )
+    asked = days.where("member_id is not null and _day is not null").select(
+        "member_id", "_day", F.lit(None).cast("long").alias("_lowest"), F.lit(True).alias("_asked")
+    )
+    later = Window.partitionBy("member_id").orderBy(F.desc("_day"))
+    seen = later.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        asked.unionByName(ends)
+        .withColumn("contract_id", F.min("_lowest").over(seen))
+        .where("_asked")
+        .select("member_id", "_day", "contract_id")
+    )
+
+
 def entry_decisions(entries: DataFrame, contracts: DataFrame) -> DataFrame:
     """Judge entries (``seq, member_id, ts``) against the contracts.
 
@@ -96,16 +122,7 @@ def entry_decisions(entries: DataFrame, contracts: DataFrame) -> DataFrame:
     joined back on (member, hour), which keeps their partitioning.
     """
     keyed = entries.withColumn("_day", F.to_date("ts"))
-    days = keyed.select("member_id", "_day").distinct()
-    active = contracts.where(is_value("status", "Active")).select(
-        "member_id", "contract_id", "end_date"
-    )
-    decided = (
-        days.join(active, "member_id")
-        .where(F.col("end_date") >= F.col("_day"))
-        .groupBy("member_id", "_day")
-        .agg(F.min("contract_id").alias("contract_id"))
-    )
+    decided = lowest_contracts(keyed.select("member_id", "_day").distinct(), contracts)
     if HOUR in entries.columns:
         per_hour = (
             keyed.select("member_id", HOUR, "_day")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from palaestra.functions import is_value
+from palaestra.functions import DEFAULT_AS_OF, is_value, ts_literal
+from palaestra.plans.keys import global_rank
 from palaestra.sources.tables import club_tables
 
 
@@ -106,6 +107,63 @@ def trainer_double_booked_slots(training_schedule: DataFrame) -> DataFrame:
     )
 
 
+def trainer_substitutes(
+    training_schedule: DataFrame, employees: DataFrame, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """A free trainer for every coming session whose trainer has left or is already booked at that time.
+
+    Of sessions that share a trainer and a time, the one with the lowest id keeps
+    the trainer. Substitutes are live employees whom the schedule names anywhere
+    and who have no session at that time. Any of them can take any session, so
+    the n-th session in need at a time gets the n-th free trainer, and as many
+    sessions as possible are covered. To find n free trainers among those with b
+    busy, the first n + b are looked at, never all for every time.
+    """
+    slot = ["employee_id", "training_date_time"]
+    coming = (
+        _held_sessions(training_schedule)
+        .where(F.col("training_date_time") > ts_literal(as_of))
+        .select("training_id", *slot)
+    )
+    live = employees.where("deleted_at is null").select("employee_id").distinct()
+    slots = (
+        coming.groupBy(*slot)
+        .agg(F.min("training_id").alias("_first"))
+        .join(live.withColumn("_live", F.lit(True)), "employee_id", "left")
+    )
+    needy = (
+        coming.join(slots, slot)
+        .where("_live is null or training_id > _first")
+        .select("training_id", *slot)
+    )
+    ranked = global_rank(needy, ["training_date_time", "training_id"], "_rank")
+    times = ranked.groupBy("training_date_time").agg(
+        F.min("_rank").alias("_start"), F.count("*").alias("_sessions")
+    )
+    ranked = ranked.join(times.select("training_date_time", "_start"), "training_date_time")
+    ranked = ranked.withColumn("_place", F.col("_rank") - F.col("_start") + 1)
+
+    trainers = training_schedule.select("employee_id").distinct().join(live, "employee_id")
+    trainers = global_rank(trainers, ["employee_id"], "_number")
+    busy = slots.where("_live").join(trainers.select("employee_id"), "employee_id", "left_semi").select(*slot)
+    looked_at = (
+        times.join(busy.groupBy("training_date_time").agg(F.count("*").alias("_busy")), "training_date_time", "left")
+        .withColumn("_last", F.least(F.lit(trainers.count()), F.col("_sessions") + F.coalesce("_busy", F.lit(0))))
+        .where("_last > 0")
+        .select("training_date_time", F.explode(F.sequence(F.lit(1).cast("long"), "_last")).alias("_number"))
+    )
+    free = looked_at.join(trainers, "_number").join(busy, slot, "left_anti")
+    order = Window.partitionBy("training_date_time").orderBy("employee_id")
+    free = free.select(
+        "training_date_time",
+        F.col("employee_id").alias("substitute_id"),
+        F.row_number().over(order).cast("long").alias("_place"),
+    )
+    return ranked.join(free, ["training_date_time", "_place"], "left").select(
+        "training_id", "training_date_time", "employee_id", "substitute_id"
+    )
+
+
 def run_trainer_workload(spark: SparkSession, base: str) -> DataFrame:
     return trainer_workload(club_tables(spark, base).training_schedule)
 
@@ -122,3 +180,8 @@ def run_hall_peak_hours(spark: SparkSession, base: str) -> DataFrame:
 
 def run_trainer_double_booked_slots(spark: SparkSession, base: str) -> DataFrame:
     return trainer_double_booked_slots(club_tables(spark, base).training_schedule)
+
+
+def run_trainer_substitutes(spark: SparkSession, base: str) -> DataFrame:
+    t = club_tables(spark, base)
+    return trainer_substitutes(t.training_schedule, t.employees)
