@@ -4,8 +4,9 @@ All shingles stand in one global order, which is cut into fragments. What two
 texts have in common is counted in each fragment for itself, and the counts of a
 pair are added up. Three steps keep the number of pairs small without losing one:
 
-* A text can only be linked if nearly all its shingles occur in other texts. The
-  first fragment is counted for all texts, the others for those that it leaves.
+* Texts with equal sets are one class, and one of them stands for it. It can only
+  be linked if nearly all its shingles occur in other sets. The first fragment is
+  counted for all texts, the others for those that it leaves.
 * Two linked texts share one of the rarest shingles of both.
 * Of the texts that share such a shingle, all are compared with one that seems
   typical. Most copies are linked by that. Only where texts that share a shingle
@@ -34,6 +35,9 @@ FRAGMENT_BITS = 2
 TASK_SHINGLES = 1 << 21
 #: Enough parts that most shingles of a text lie apart at every size, so counts grow with the shingles only.
 LEAST_PARTS = 256
+#: Bits of the filter that texts pass before they are shuffled: 8 MB at most, whatever the number of texts.
+FILTER_BITS = 1 << 26
+_BITMAP_BITS = 1 << 15
 _SEVERAL = np.int64(-(2**63))
 
 
@@ -79,7 +83,7 @@ def _owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _unshared(sets: DataFrame, total: int) -> DataFrame:
-    """For each text (``doc_id``) the number of its ``shingles`` that no other text holds.
+    """For each set (``set_mix``) the number of its ``shingles`` that no other set holds.
 
     Each batch of texts sends a shingle on once, however many of them hold it.
     """
@@ -108,11 +112,27 @@ def _unshared(sets: DataFrame, total: int) -> DataFrame:
         joined = [np.frombuffer(b"".join(rows[c].to_pylist()), np.int64) for c in ("shingles", "owners")]
         _, owners = _owners(*joined)
         ids, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
-        return pa.table({"doc_id": ids, "unshared": counts})
+        return pa.table({"set_mix": ids, "unshared": counts})
 
-    dealt = sets.select("doc_id", "shingles").mapInArrow(per_batch(deal), "part int, shingles binary, owners binary")
-    counted = dealt.groupBy("part").applyInArrow(count, "doc_id long, unshared long")
-    return counted.groupBy("doc_id").agg(F.sum("unshared").alias("unshared"))
+    dealt = sets.select("set_mix", "shingles").mapInArrow(per_batch(deal), "part int, shingles binary, owners binary")
+    counted = dealt.groupBy("part").applyInArrow(count, "set_mix long, unshared long")
+    return counted.groupBy("set_mix").agg(F.sum("unshared").alias("unshared"))
+
+
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``.
+
+    A Bloom filter of the ids drops most other rows where they are read, so
+    that their texts are not shuffled. The join after it is exact.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmap, place = F.floor(bit / _BITMAP_BITS), bit % _BITMAP_BITS
+    bitmaps = ids.select(bitmap.alias("bitmap"), place.alias("place")).groupBy("bitmap")
+    bitmaps = bitmaps.agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumn("bitmap", bitmap).withColumn("place", place).join(F.broadcast(bitmaps), "bitmap")
+    passed = placed.where(byte.bitwiseAND(F.pow(F.lit(2), F.col("place") % 8).cast("int")) > 0)
+    return passed.select(rows.columns).join(ids, "doc_id", "left_semi")
 
 
 def _links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -174,27 +194,28 @@ def shingle_groups(
     rows = rows.where("doc_id is not null")
     spare = F.floor(F.col("n_shingles") * (100 - percent) / 100)
 
-    def linkable(sets: DataFrame, fragments: int) -> DataFrame:
-        """The ids whose shingles are shared enough; ids with several different texts are left out."""
-        total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-        enough = F.coalesce("unshared", F.lit(0)) <= spare
-        left = sets.select("doc_id", "n_shingles", "set_mix").join(_unshared(sets, total // fragments), "doc_id", "left").where(enough)
-        left = left.groupBy("doc_id").agg(F.min("set_mix").alias("low"), F.max("set_mix").alias("high")).where("low = high")
-        return scratch.keep(left.select("doc_id"))
+    same = ["set_sum", "set_mix", "n_shingles"]
+
+    def linkable(sets: DataFrame, classes: DataFrame) -> DataFrame:
+        """The first ids of those classes whose shingles are shared enough with other sets."""
+        total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+        left = classes.join(_unshared(sets, total), "set_mix", "left").where(F.coalesce("unshared", F.lit(0)) <= spare)
+        return scratch.keep(left.select(F.col("first_id").alias("doc_id")).distinct())
 
     first = scratch.keep(_sets(rows, shingle_words, first_only=True))
-    likely = linkable(first.where("n_shingles > 0"), 1 << FRAGMENT_BITS)
-    sets = scratch.keep(_sets(rows.join(likely, "doc_id", "left_semi"), shingle_words, first_only=False))
-    same = ["set_sum", "set_mix", "n_shingles"]
-    classes = scratch.keep(sets.groupBy(*same).agg(F.min("doc_id").alias("first_id")))
-    distinct = sets.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    filled = first.where("n_shingles > 0")
+    # Ids with several different texts stand for no class.
+    single = filled.groupBy("doc_id").agg(*(F.min(c).alias(c) for c in same), F.max("set_mix").alias("high"))
+    classes = scratch.keep(single.where("set_mix = high").groupBy(*same).agg(F.min("doc_id").alias("first_id")))
+    sets = scratch.keep(_sets(_only(rows, linkable(filled, classes)), shingle_words, first_only=False))
     if not sets.groupBy("doc_id").count().where("count > 1").isEmpty():
-        distinct = distinct.dropDuplicates(["doc_id"])
-    distinct = scratch.keep(distinct.join(linkable(distinct, 1), "doc_id", "left_semi").select("doc_id", "n_shingles", "shingles"))
+        sets = scratch.keep(sets.where("n_shingles > 0").dropDuplicates(["doc_id"]))
+    distinct = sets.join(linkable(sets, sets.select(*same, F.col("doc_id").alias("first_id"))), "doc_id", "left_semi")
+    distinct = scratch.keep(distinct.select("doc_id", "n_shingles", "shingles"))
     groups = smallest_reachable(_links(distinct, percent, scratch), scratch).withColumnRenamed("node", "first_id")
 
     known = classes.join(groups, "first_id", "left").select(*same, F.coalesce("label", "first_id").alias("component_id"))
-    # A text that its first fragment ruled out has a set like no other.
+    # Texts without words, and ids with several texts that nothing equals, are in no class.
     return first.drop("shingles").join(known, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
