@@ -82,50 +82,6 @@ class MemberCalls:
         return tracked.withColumn("deleted_at", F.when(F.col(DELETED_SEQ).isNull(), F.col("deleted_at")))
 
 
-def _holders_before(slots: DataFrame) -> DataFrame:
-    """For each wanted key how many members held it just before the call, and how many of them were live.
-
-    ``slots`` has what each call (or stored row) of an ``owner`` does to its phone
-    or passport (``kind``): the ``key`` it wants, whether it is accepted, and
-    whether it deletes the owner. The owner itself does not count as a holder.
-    """
-    own = Window.partitionBy("owner", "kind").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.when(F.col("ok"), F.col("key"))
-    slots = slots.withColumn("held", F.last(taken, ignorenulls=True).over(own))
-    live = F.when(F.col("live"), 1).otherwise(0)
-    takes = slots.where("key is not null").select(
-        "kind",
-        "key",
-        "seq",
-        F.when(F.col("ok"), 1).otherwise(0).alias("all"),
-        F.when(F.col("ok"), live).otherwise(0).alias("alive"),
-        F.when(F.col("held") == F.col("key"), 1).otherwise(0).alias("own"),
-        F.lit(True).alias("asks"),
-    )
-    # An accepted change gives up the key held so far; a deletion keeps it, but no longer for a live member.
-    leaves = slots.where("ok and held is not null").select(
-        "kind",
-        F.col("held").alias("key"),
-        "seq",
-        F.when(F.col("deletes"), 0).otherwise(-1).alias("all"),
-        (-live).alias("alive"),
-        F.lit(0).alias("own"),
-        F.lit(False).alias("asks"),
-    )
-    before = Window.partitionBy("kind", "key").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    count = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
-    counted = takes.unionByName(leaves).select(
-        "seq", "kind", "asks", (count("all") - F.col("own")).alias("holders"), count("alive").alias("live_holders")
-    )
-    of = lambda kind, c: F.coalesce(F.max(F.when(F.col("kind") == kind, F.col(c))), F.lit(0))
-    return counted.where(F.col("asks") & (F.col("seq") > STORED)).groupBy("seq").agg(
-        of("phone", "holders").alias("phone_holders"),
-        of("phone", "live_holders").alias("live_phone_holders"),
-        of("passport", "holders").alias("passport_holders"),
-        of("passport", "live_holders").alias("live_passport_holders"),
-    )
-
-
 def _judge(calls: DataFrame, members: DataFrame) -> DataFrame:
     """Decide all calls: adds ``ok``, ``owner`` and the numbers of holders of the wanted keys.
 
@@ -174,7 +130,7 @@ def _judge(calls: DataFrame, members: DataFrame) -> DataFrame:
         slots = made.unionByName(held).join(ends, "owner", "left")
         # Only the first deletion turns a live holder into a deleted one.
         live = F.col("end").isNull() | (F.col("seq") < F.col("end")) | ((F.col("seq") == F.col("end")) & F.col("deletes"))
-        holders = _holders_before(slots.withColumn("live", live))
+        holders = changes.holders_before(slots.withColumn("live", live), STORED)
         free = F.coalesce((F.col("phone_holders") <= 0) & (F.col("passport_holders") <= 0), F.lit(True))
         now = judged.select(*calls.columns, "owner", F.col("ok").alias("was")).join(holders, "seq", "left")
         now = now.withColumn("ok", F.col("fine") & F.col("owner").isNotNull() & free).checkpoint(eager=True)
