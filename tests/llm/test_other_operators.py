@@ -6,6 +6,9 @@ from io import BytesIO
 import numpy as np
 import pytest
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from palaestra.llm.archives import arc_records, convert_to_warc, read_arc, read_warc
 from palaestra.llm.licenses import find_licenses
 from palaestra.llm.nearest import nearest_vectors
@@ -54,6 +57,18 @@ def test_toxicity_of_rows_that_were_held_out(spark, data_root):
     assert score_toxicity(odd.limit(0), model).count() == 0
 
 
+def test_every_labelled_text_trains_the_model(spark):
+    # Made-up texts. Only the last 300 toxic ones, in the order of their hashes, hold the word "zorble".
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id").desc()))
+    rows = spark.range(5000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic")).withColumn("last", rank)
+    word = F.when(F.col("toxic") == 0, "calm").when(F.col("last") <= 300, "zorble").otherwise("nasty")
+    rows = rows.select("doc_id", "toxic", F.concat(F.lit("some words "), word).alias("text"), F.lit("en").alias("lang"))
+    model = train_toxicity(rows.drop("toxic"), rows.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "some words calm", "en"), (2, "some words zorble", "en"), (3, "some words nasty", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.predicted for r in score_toxicity(new, model).collect()} == {1: 0, 2: 1, 3: 1}
+    assert [r.doc_id for r in without_toxic(new, model).collect()] == [1]
+
+
 def test_without_labels_there_is_a_model_all_the_same(spark):
     rows = spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")
     model = train_toxicity(rows, spark.createDataFrame([(1, None), (2, 1)], "doc_id long, toxic int"))
