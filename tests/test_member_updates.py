@@ -71,3 +71,11 @@ def test_many_changes_of_one_member_take_no_more_jobs_than_few(spark):
         return len(context.statusTracker().getJobIdsForGroup(group))
 
     assert jobs(30) <= jobs(3) + 5
+
+
+def test_every_change_of_a_busy_member_is_audited_once(spark):
+    calls = [(1, {"phone": f"p{i % 4}"}) for i in range(12)] + [(2, {"phone": "p3"}), (2, {"passport_data": "q3"})]
+    members = _members(spark, {1: ("p0", "q1"), 2: ("x", "q2")})
+    _, accepted = changes.apply_member_updates(_requests(spark, calls), members)
+    audit = changes.audit_member_updates(accepted).select("seq", "record_id").collect()
+    assert sorted(tuple(r) for r in audit) == [(seq, 1) for seq in range(1, 13)]
