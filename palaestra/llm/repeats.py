@@ -24,11 +24,12 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaestra.llm.scratch import Scratch
-from palaestra.llm.texts import NOT_SPACE, PrefixHash, Texts, chunks, mix, word_spans
+from palaestra.llm.texts import CHUNK_BYTES, NOT_SPACE, PrefixHash, Texts, chunks, mix, word_spans
 
 LENGTH = 400
 #: The shortest passage that counts as one when passages are measured in words.
@@ -168,8 +169,8 @@ class SuffixSorter:
     def same_bytes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether windows are equal byte by byte."""
         out = np.ones(len(a), bool)
-        for low in range(0, len(a), 1 << 14):
-            part = slice(low, low + (1 << 14))
+        for low in range(0, len(a), 1 << 11):
+            part = slice(low, low + (1 << 11))
             span = np.arange(self.length)
             out[part] = (self.data[a[part, None] + span] == self.data[b[part, None] + span]).all(1)
         return out
@@ -202,14 +203,29 @@ def repeated_windows(sorter: SuffixSorter, windows: np.ndarray, group: np.ndarra
     return ordered, ordered[head]
 
 
+def whole_cores(runs: pa.Table, limit: int = CHUNK_BYTES) -> Iterator[pa.Table]:
+    """Cut runs into parts with about ``limit`` bytes of text, in which all runs of a core are together."""
+    runs = runs.sort_by("core")
+    core = runs["core"].to_numpy()
+    ends = np.flatnonzero(np.append(core[1:] != core[:-1], True)) + 1
+    sizes = np.cumsum(pc.binary_length(runs["piece"]).to_numpy(), dtype=np.int64)[ends - 1]
+    start = done = 0
+    while start < len(core):
+        last = max(np.searchsorted(sizes, done + limit, "right") - 1, np.searchsorted(ends, start, "right"))
+        yield runs.slice(start, ends[last] - start)
+        start, done = ends[last], sizes[last]
+
+
 def _compare(length: int):
     """Compare the cut-out runs of a partition; cores that are spread also report their windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = [batch for batch in batches if batch.num_rows]
-        if not filled:
-            return
-        table = pa.Table.from_batches(filled)
+        if filled:
+            for part in whole_cores(pa.Table.from_batches(filled)):
+                yield compared(part)
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
         pieces = table["piece"].combine_chunks().cast(pa.large_binary())
         texts = Texts.of([]) if not len(pieces) else next(iter(chunks(pieces, 1 << 62)))
         doc, start, windows, before, same, spread = (
@@ -246,7 +262,7 @@ def _compare(length: int):
             parts.append((doc[row[heads]], begin, begin + length, key, total[heads]))
         columns = [np.concatenate(c) for c in zip(*parts)]
         kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "start", "stop", "hash", "same"]
         )
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from palaestra.llm import comparison
@@ -87,6 +88,18 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, length, core_runs):
     assert got == _removed({i: (t or "").encode() for i, t in enumerate(texts)}, length)
 
 
+def test_runs_are_compared_in_parts_that_keep_cores_together():
+    draw = random.Random(4)
+    cores = [draw.choice([*range(30), 7, 7, 7, 7]) for _ in range(400)]
+    runs = pa.table({"core": cores, "number": range(400), "piece": [bytes(draw.randint(1, 50)) for _ in cores]})
+    parts = [part.to_pylist() for part in repeats.whole_cores(runs, 1000)]
+    assert sorted(r["number"] for part in parts for r in part) == list(range(400))
+    held = [{r["core"] for r in part} for part in parts]
+    assert sum(map(len, held)) == len(set(cores))
+    assert all(len(own) == 1 or sum(len(r["piece"]) for r in part) <= 1000 for own, part in zip(held, parts))
+    assert len(parts) > 5
+
+
 def _repeated_words(texts, length):
     """Word numbers that a repeated passage covers, and the text without them."""
     words = {k: [m.span() for m in re.finditer("[\u3000-\u9fff]|[^ \t-\r\u3000-\u9fff]+", t or "")] for k, t in texts.items()}
