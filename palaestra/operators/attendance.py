@@ -31,7 +31,6 @@ from palaestra.functions import (
     month_of,
     ts_literal,
 )
-from palaestra.functions.intervals import merge_intervals
 from palaestra.plans.keys import assign_keys_above, global_rank
 from palaestra.plans.outputs import publish
 from palaestra.session import checkpoint_dir
@@ -487,16 +486,16 @@ def _visit_intervals(visits: DataFrame, as_of) -> DataFrame:
     ).where(F.col("end") > F.col("start"))
 
 
-def member_presence(intervals: DataFrame) -> DataFrame:
-    """Union of each member's intervals, as disjoint [start, end) spans.
+def member_presence(hours: DataFrame) -> DataFrame:
+    """Union of each member's spans of whole hours (``start``, ``end``), as disjoint spans.
 
-    Intervals are first merged within (member, entry day), then the much
-    smaller set of day-level spans is merged per member, so no single task
-    holds all visits of a busy member.
+    Of the spans that start in one hour only the longest matters. So a member
+    has at most one row per hour of the period, however many visits.
     """
-    return merge_intervals(
-        intervals.select("member_id", "start", "end"), "member_id", F.to_date("start")
-    )
+    longest = hours.groupBy("member_id", "start").agg(F.max("end").alias("end"))
+    earlier = Window.partitionBy("member_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    uncovered = F.greatest("start", F.max("end").over(earlier))
+    return longest.select("member_id", uncovered.alias("start"), "end").where(F.col("start") < F.col("end"))
 
 
 def _first_hour_at_or_after(ts) -> Column:
@@ -505,22 +504,25 @@ def _first_hour_at_or_after(ts) -> Column:
     return F.ceil(micros / F.lit(_MICROS_PER_HOUR)).cast("bigint")
 
 
-def _present_per_hour(intervals: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
-    """Number of intervals containing each hour boundary in [first_hour, last_hour].
+def _hours_covered(intervals: DataFrame, first_hour: int, last_hour: int) -> DataFrame:
+    """The hour boundaries in [first_hour, last_hour] that each interval contains, as [start, end) of hour numbers."""
+    start = F.greatest(_first_hour_at_or_after("start"), F.lit(first_hour))
+    end = F.least(_first_hour_at_or_after("end"), F.lit(last_hour + 1))
+    return intervals.select("member_id", start.alias("start"), end.alias("end")).where(F.col("start") < F.col("end"))
+
+
+def _present_per_hour(hours: DataFrame) -> DataFrame:
+    """Changes in the number of spans that contain an hour boundary.
 
-    Each interval adds +1 at its first covered hour and -1 after its last;
+    Each span adds +1 at its first covered hour and -1 after its last;
     the running sum over hours (one row per hour of the grid) gives the count.
     """
-    start_h = F.greatest(_first_hour_at_or_after("start"), F.lit(first_hour))
-    end_h = F.least(_first_hour_at_or_after("end"), F.lit(last_hour + 1))
-    spans = intervals.select(start_h.alias("_s"), end_h.alias("_e")).where(F.col("_s") < F.col("_e"))
-    deltas = (
-        spans.select(F.col("_s").alias("_h"), F.lit(1).alias("_d"))
-        .unionByName(spans.select(F.col("_e").alias("_h"), F.lit(-1).alias("_d")))
+    return (
+        hours.select(F.col("start").alias("_h"), F.lit(1).alias("_d"))
+        .unionByName(hours.select(F.col("end").alias("_h"), F.lit(-1).alias("_d")))
         .groupBy("_h")
         .agg(F.sum("_d").alias("_d"))
     )
-    return deltas
 
 
 def hourly_occupancy(
@@ -542,9 +544,9 @@ def hourly_occupancy(
     h0 = int((first_dt - epoch).total_seconds() // 3600)
     h1 = int((last_dt - epoch).total_seconds() // 3600)
     grid = spark.range(h0, h1 + 1).withColumnRenamed("id", "_h")
-    intervals = _visit_intervals(visits, as_of)
-    v = _present_per_hour(intervals, h0, h1).withColumnRenamed("_d", "_dv")
-    m = _present_per_hour(member_presence(intervals), h0, h1).withColumnRenamed("_d", "_dm")
+    hours = _hours_covered(_visit_intervals(visits, as_of), h0, h1)
+    v = _present_per_hour(hours).withColumnRenamed("_d", "_dv")
+    m = _present_per_hour(member_presence(hours)).withColumnRenamed("_d", "_dm")
     running = Window.orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
     return (
         grid.join(F.broadcast(v), "_h", "left")
