@@ -405,7 +405,9 @@ def _spans(rows: DataFrame, length: int, scratch: Scratch) -> DataFrame:
 
 def _word_spans(rows: DataFrame, words: int, scratch: Scratch) -> DataFrame:
     """Repeated spans as ``_spans`` returns them, with places and lengths in words."""
-    found = _spans(rows.mapInArrow(_encode_words, "doc_id long, text binary"), words * _CODE_BYTES, scratch)
+    # The codes are read twice. Made on the way, they would take a second Python worker in every task.
+    codes = scratch.keep(rows.mapInArrow(_encode_words, "doc_id long, text binary"))
+    found = _spans(codes, words * _CODE_BYTES, scratch)
     # Spans may start or end inside a code, whose other bytes then differ.
     start = F.ceil(F.col("start") / _CODE_BYTES).cast("int")
     stop = F.floor(F.col("stop") / _CODE_BYTES).cast("int")

@@ -138,6 +138,21 @@ def test_repeated_words_equal_brute_force(spark, length):
     assert {r.doc_id: r.kept_text for r in cut.collect()} == left
 
 
+def test_repeated_words_take_one_python_worker_a_task(spark, monkeypatch):
+    plans = []
+    keep = repeats.Scratch.keep
+
+    def noted(self, table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return keep(self, table)
+
+    monkeypatch.setattr(repeats.Scratch, "keep", noted)
+    rows = spark.createDataFrame([(i, "a b c d e f " * 3 + str(i)) for i in range(4)], "doc_id long, text string")
+    assert repeats.repeated_passages(rows, 5).count()
+    steps = [step for plan in plans for step in plan.split("Repartition")]
+    assert max(step.count("MapInArrow") for step in steps) == 1
+
+
 def test_questions_are_found_with_other_values(spark):
     # Made-up questions; the third text changes one value in only one of its places.
     question = "Tom has 3 apples and buys 4 kg of flour. Then Tom gives 3 apples to Anna, how many apples are left?"
